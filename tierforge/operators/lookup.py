@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def size_checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``limit`` rows, else as is.
+
+    The count is one partial aggregate; beyond the limit the join shuffles
+    both sides and AQE handles skewed partitions.
+    """
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def lookup_table(dim: DataFrame, dim_cols: list[str], key_col: str, out_name: str) -> DataFrame:
     """One row per lookup value with its smallest key."""
     return (dim.groupBy(*[F.col(c).alias(f"__lk_{i}") for i, c in enumerate(dim_cols)])
@@ -27,8 +36,7 @@ def attach_key(fact: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], ke
                out_name: str, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add ``out_name``: the dimension key matching ``fact[f] == dim[d]`` for all pairs."""
     lookup = lookup_table(dim, [d for _, d in pairs], key_col, out_name)
-    small = lookup.count() <= broadcast_limit
-    side = F.broadcast(lookup) if small else lookup
+    side = size_checked_broadcast(lookup, broadcast_limit)
     cond = None
     for i, (f, _) in enumerate(pairs):
         term = F.col(f) == F.col(f"__lk_{i}")

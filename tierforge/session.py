@@ -7,6 +7,7 @@ so that every executor of a cluster sees the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,16 +49,20 @@ def apply_recommended(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and scratch tables.
 
-    Read from ``spark.checkpoint.dir``; the cluster names it. A session
-    without one cannot run the jobs that cut lineage, so this raises.
+    Read from ``spark.checkpoint.dir``; the cluster names it. A cluster
+    session without one cannot run the jobs that cut lineage, so this
+    raises. A single-machine (``local``) session has one file system that
+    every task sees, so there a fresh temporary folder stands in.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="tierforge-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 
