@@ -57,11 +57,10 @@ def replace_period(target: DataFrame | None, source: DataFrame, period_col: str,
     incoming = source.where(F.col(period_col) == F.lit(period))
     if target is None:
         return incoming, period
+    if not grain:
+        return incoming.select(*target.columns), period
     current = target.where(F.col(period_col) == F.lit(period))
-    if grain:
-        kept = current.join(incoming.select(*grain).distinct(), grain, "left_anti")
-    else:
-        kept = current.limit(0)
+    kept = current.join(incoming.select(*grain).distinct(), grain, "left_anti")
     return kept.unionByName(incoming.select(*target.columns)), period
 
 

@@ -46,7 +46,11 @@ def read_csv_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV sheet with a header row; every column is text, as delivered.
 
     No type inference and no trimming: values keep their spaces and case.
+    An unquoted empty cell is a missing value (NULL) and a quoted empty
+    cell ``""`` is empty text; the NUL character stands in as the null
+    token so the two stay apart.
     """
     return (spark.read.option("header", "true").option("inferSchema", "false")
+            .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "PERMISSIVE").csv(path))

@@ -26,11 +26,12 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        """True when the table's folder holds a committed write."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        return bool(fs.exists(path)) and any(
+            not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(path))
 
     def read(self, name: str, merge_schema: bool = False) -> DataFrame:
         reader = self.spark.read
