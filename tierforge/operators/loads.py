@@ -106,24 +106,28 @@ def replay_replace_period(rows: DataFrame, period_col: str, issue_col: str = "ex
             .drop("__winner"))
 
 
-def replay_incremental(rows: DataFrame, date_col: str, batch_col: str = "extract_date"
-                       ) -> tuple[DataFrame, DataFrame]:
+def replay_incremental(rows: DataFrame, date_col: str, batch_col: str = "extract_date",
+                       mark=None, empty_target: bool = True) -> tuple[DataFrame, DataFrame]:
     """End state of applying every batch in order by :func:`incremental_rows`.
 
-    The mark before a batch is the greatest known date of all earlier
-    batches (an appended row never lowers it, and a batch's dates above the
-    mark are exactly the ones it appends), so it is a running maximum over
-    the per-batch maxima. Returns (appended rows, per-batch report).
+    The mark before a batch is the greatest known date of the stored target
+    (``mark``) and of all earlier batches (an appended row never lowers it,
+    and a batch's dates above the mark are exactly the ones it appends), so
+    it is a running maximum over the per-batch maxima. The first batch
+    loads whole only into an ``empty_target``. Returns (appended rows,
+    per-batch report).
     """
     real = F.when(F.col(date_col) != _unknown(), F.col(date_col))
     per_batch = rows.groupBy(batch_col).agg(
         F.count(F.lit(1)).alias("batch_rows"), F.max(real).alias("__max_real"))
     order = Window.orderBy(batch_col)
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    stored = F.lit(mark).cast("date")
+    running = F.max("__max_real").over(earlier)
     marks = per_batch.select(
         batch_col, "batch_rows",
-        (F.row_number().over(order) == 1).alias("__first"),
-        F.max("__max_real").over(earlier).alias("mark_before"))
+        ((F.row_number().over(order) == 1) & F.lit(empty_target)).alias("__first"),
+        F.coalesce(F.greatest(running, stored), running, stored).alias("mark_before"))
     flagged = rows.join(F.broadcast(marks.drop("batch_rows")), batch_col)
     known = F.col(date_col) != _unknown()
     take = F.col("__first") | (known & (F.col("mark_before").isNull()
@@ -138,5 +142,3 @@ def replay_incremental(rows: DataFrame, date_col: str, batch_col: str = "extract
         batch_col, F.col("batch_rows").cast("long"), "appended", "skipped_late",
         "skipped_unknown", F.when(~F.col("__first"), F.col("mark_before")).alias("mark_before"))
     return appended, report
-
-

@@ -9,12 +9,20 @@ failed write can be retried from the checkpoint.
 
 from __future__ import annotations
 
+import posixpath
+from urllib.parse import urlparse
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import checkpoint_dir
 
 
+def _uri_path(location: str) -> str:
+    """The path part of a location, whatever form its scheme prefix takes."""
+    return posixpath.normpath(urlparse(location).path or location)
+
+
 class Warehouse:
     """Parquet tables under ``root`` (a path every executor can reach)."""
 
@@ -43,9 +51,9 @@ class Warehouse:
         return self.read(name, merge_schema) if self.exists(name) else None
 
     def _detached(self, name: str, df: DataFrame) -> DataFrame:
-        target = self.path(name)
+        target = _uri_path(self.path(name)).rstrip("/") + "/"
         try:
-            reads_target = any(target in f for f in df.inputFiles())
+            reads_target = any(_uri_path(f).startswith(target) for f in df.inputFiles())
         except AnalysisException:
             reads_target = False
         if reads_target:
