@@ -13,11 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..functions.audit import DEFAULT_RUN_TS, add_load_time
 from ..operators.conform import conform
+from ..functions.casts import month_start
 from ..operators.lookup import attach_key
+from ..session import scratch_path
 from ..sources.readers import read_source
+from ..sources.warehouse import Warehouse
 from .silver import silver_table
 from .specs import SPECS, conformed_select_sql
 
+ACTUALS_TABLE = "primary_sales_actuals"
+# Month column the stored actuals fact is partitioned by.
+ACTUALS_PARTITION = "transaction_month"
+
 # (dimension, fact column -> dimension column pairs, key name) for each fact.
 ACTUALS_LOOKUPS = [
     ("geography_master", [("statecode", "statecode"), ("countrycode", "countrycode")],
@@ -60,14 +67,28 @@ def silver_dims(spark: SparkSession, src_dir: str, names) -> dict[str, DataFrame
     return {n: silver_table(spark, src_dir, n) for n in names}
 
 
-def fact_actuals(spark: SparkSession, src_dir: str,
-                 run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+def build_fact_actuals(spark: SparkSession, src_dir: str,
+                       run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Every actuals row with geography, company, customer, product and plant keys."""
     dims = silver_dims(spark, src_dir, [d for d, _, _ in ACTUALS_LOOKUPS])
     rows = conform_actuals(read_source(spark, src_dir, "primary_sales_actuals"))
     return key_fact(rows, dims, ACTUALS_LOOKUPS, run_ts)
 
 
+def fact_actuals(spark: SparkSession, src_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                 warehouse_root: str | None = None) -> DataFrame:
+    """The keyed actuals fact, stored partitioned by transaction month; returns the stored rows.
+
+    Nothing is rejected: a lookup miss stays a NULL key. Partitioning by
+    month lets later loads and reports prune to the months they touch.
+    """
+    keyed = build_fact_actuals(spark, src_dir, run_ts)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    wh.overwrite(ACTUALS_TABLE, keyed.withColumn(ACTUALS_PARTITION, month_start("transactiondate")),
+                 [ACTUALS_PARTITION])
+    return wh.read(ACTUALS_TABLE).select(*keyed.columns)
+
+
 def fact_plan(spark: SparkSession, src_dir: str,
               run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Every plan row with month dates and geography and product keys."""

@@ -27,6 +27,8 @@ from ..sources.warehouse import Warehouse
 from .specs import SPECS
 
 DEFAULT_AS_OF = dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc)
+# The stored log of values replaced by type 1 merges.
+CHANGE_EVENTS = "change_events"
 
 
 def appearances(raw: DataFrame, name: str) -> DataFrame:
@@ -75,16 +77,24 @@ def scd1_product_master(spark: SparkSession, src_dir: str,
     result = H.scd1_history(app, bk, tracked, key)
     root = warehouse_root or scratch_path(spark, "warehouse")
     events = H.scd1_change_events(app, bk, tracked, result, key, "product_master")
-    Warehouse(spark, root).append("change_events", events)
+    Warehouse(spark, root).append(CHANGE_EVENTS, events)
     return _store(spark, "product_master", result, _per_extract_counts(app, bk), root)
 
 
-def change_events_product_master(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Prior values of every product row a type 1 merge changes, over all extracts."""
+def change_events_product_master(spark: SparkSession, src_dir: str,
+                                 warehouse_root: str | None = None) -> DataFrame:
+    """Prior values of every product row a type 1 merge changes, over all extracts.
+
+    The events are appended to the stored event log (new columns allowed;
+    the log is read with schema merging) and returned from it.
+    """
     app = table_appearances(spark, src_dir, "product_master")
     bk, tracked, key = _spec_args("product_master")
     history = H.scd1_history(app, bk, tracked, key)
-    return H.scd1_change_events(app, bk, tracked, history, key, "product_master")
+    events = H.scd1_change_events(app, bk, tracked, history, key, "product_master")
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    wh.append(CHANGE_EVENTS, events)
+    return wh.read(CHANGE_EVENTS, merge_schema=True).select(*events.columns)
 
 
 def customer_versions(spark: SparkSession, src_dir: str) -> DataFrame:
