@@ -67,7 +67,7 @@ def plan_drop_latest_period(spark: SparkSession, src_dir: str,
 
 def _plan_replay(spark: SparkSession, src_dir: str, grain: list[str] | None,
                  warehouse_root: str | None) -> DataFrame:
-    issues = plan_issues(spark, src_dir)
+    issues = plan_issues(spark, src_dir).cache()
     final = L.replay_replace_period(issues, "month", "extract_date", grain).drop("extract_date")
     wh = _warehouse(spark, warehouse_root)
     wh.overwrite_partitions(PLAN_TABLE, final, ["month"])
@@ -80,6 +80,7 @@ def _plan_replay(spark: SparkSession, src_dir: str, grain: list[str] | None,
         F.count(F.lit(1)).alias("records_processed"))
     wh.append(CONTROL_LOG, batch_control_rows(per_issue.join(loaded, "extract_date"), PLAN_TABLE))
     columns = [c for c in issues.columns if c != "extract_date"]
+    issues.unpersist()
     return wh.read(PLAN_TABLE).select(*columns)
 
 
@@ -104,8 +105,9 @@ def actuals_incremental_load(spark: SparkSession, src_dir: str,
     per-batch report of skipped rows is stored beside it, and each batch
     gets a control-log row with the rows it appended.
     """
-    rows = actuals_batches(spark, src_dir)
+    rows = actuals_batches(spark, src_dir).cache()
     appended, report = L.replay_incremental(rows, "transactiondate")
+    report = report.cache()
     dims = silver_dims(spark, src_dir, [d for d, _, _ in ACTUALS_LOOKUPS])
     stamped = appended.withColumnRenamed("load_ts", "__load").drop("extract_date")
     keyed = key_fact(stamped, dims, ACTUALS_LOOKUPS, F.col("__load")).drop("__load")
@@ -117,6 +119,8 @@ def actuals_incremental_load(spark: SparkSession, src_dir: str,
     wh.append(CONTROL_LOG, batch_control_rows(
         report.join(times, "extract_date").withColumnRenamed("appended", "records_processed"),
         ACTUALS_TABLE))
+    rows.unpersist()
+    report.unpersist()
     return wh.read(ACTUALS_TABLE).select(*keyed.columns)
 
 
