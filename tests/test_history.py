@@ -94,3 +94,22 @@ def test_merge_rejects_repeated_keys(spark):
     source = spark.createDataFrame([("A", "x"), ("A", "y")], "code string, name string")
     with pytest.raises(ValueError):
         M.merge_type1(None, source, ["code"], ["name"], "k", F.current_timestamp())
+
+
+def test_outlet_as_of_equals_replay_up_to_that_moment(spark, src):
+    import datetime as dt
+    spec = SPECS["outlet_master"]
+    bk, tr, key = list(spec.business_key), list(spec.tracked), spec.key
+    as_of = dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc)
+    app = Hq.table_appearances(spark, src, "outlet_master").cache()
+    upto = app.where(F.col("load_ts") <= F.lit(as_of))
+    dates = sorted(r[0] for r in upto.select("extract_date").distinct().collect())
+    target = None
+    for d in dates:
+        batch = upto.where(F.col("extract_date") == F.lit(d))
+        ts = batch.agg(F.max("load_ts")).scalar()
+        target = M.merge_type2_flagged(target, batch.drop("extract_date", "load_ts"), bk, tr, key,
+                                       ts).checkpoint(eager=True)
+    want = target.where(F.col("is_active") == 1).drop("is_active")
+    got = Hq.outlet_master_as_of(spark, src, as_of)
+    _same(got.select(*want.columns), want)

@@ -104,7 +104,7 @@ class GoldRun:
             result = M.merge_type2_flagged(target, source, bk, tracked, key, ts)
         else:
             raise ValueError(f"unknown merge loader {spec.loader!r} for {name}")
-        self.wh.overwrite(name, result)
+        self.wh.overwrite(name, result, reads_target=target is not None)
         return self._count(name) - before
 
     def _dims(self, lookups) -> dict[str, DataFrame]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.audit import ts_literal
@@ -154,6 +154,24 @@ def customer_master_as_of(spark: SparkSession, src_dir: str,
     return versions.where((F.col("start_date") <= at) & (at < F.col("end_date")))
 
 
+def outlet_master_as_of(spark: SparkSession, src_dir: str,
+                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The outlet dimension as it stood at ``as_of``, from its flagged history.
+
+    A flagged version is in force from its load until the next version of
+    the same outlet is loaded; the next load comes from a window over each
+    outlet's few versions. Outlets first loaded after ``as_of`` are absent.
+    """
+    app = table_appearances(spark, src_dir, "outlet_master")
+    bk, tracked, key = _spec_args("outlet_master")
+    versions = H.scd2_flagged(app, bk, tracked, key)
+    nxt = F.lead("version_load").over(Window.partitionBy(*bk).orderBy("version_load"))
+    at = ts_literal(as_of)
+    return (versions.withColumn("__next", nxt)
+            .where((F.col("version_load") <= at) & (F.col("__next").isNull() | (at < F.col("__next"))))
+            .drop("__next", "is_active"))
+
+
 def fact_actuals_point_in_time(spark: SparkSession, src_dir: str) -> DataFrame:
     """Each actuals row tied to the distributor version in force when it arrived.
 

@@ -9,20 +9,11 @@ failed write can be retried from the checkpoint.
 
 from __future__ import annotations
 
-import posixpath
-from urllib.parse import urlparse
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import checkpoint_dir
 
 
-def _uri_path(location: str) -> str:
-    """The path part of a location, whatever form its scheme prefix takes."""
-    return posixpath.normpath(urlparse(location).path or location)
-
-
 class Warehouse:
     """Parquet tables under ``root`` (a path every executor can reach)."""
 
@@ -50,34 +41,37 @@ class Warehouse:
     def read_or_none(self, name: str, merge_schema: bool = False) -> DataFrame | None:
         return self.read(name, merge_schema) if self.exists(name) else None
 
-    def _detached(self, name: str, df: DataFrame) -> DataFrame:
-        target = _uri_path(self.path(name)).rstrip("/") + "/"
-        try:
-            reads_target = any(_uri_path(f).startswith(target) for f in df.inputFiles())
-        except AnalysisException:
-            reads_target = False
-        if reads_target:
-            checkpoint_dir(self.spark)
-            return df.checkpoint(eager=True)
-        return df
-
-    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+    def _detached(self, df: DataFrame, reads_target: bool) -> DataFrame:
+        """``df`` cut from the table it reads, by a reliable checkpoint, when it reads it.
+
+        The caller says whether the frame reads the table it replaces (a
+        merge does, a load from the source does not); the plan is not
+        searched for file paths, which at scale would pull every input
+        file name to the driver.
+        """
+        if not reads_target:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
+    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                  reads_target: bool = False) -> None:
         """Replace the whole table with ``df``."""
-        df = self._detached(name, df)
+        df = self._detached(df, reads_target)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str],
+                             reads_target: bool = False) -> None:
         """Replace only the partitions that ``df`` has rows for."""
-        df = self._detached(name, df)
+        df = self._detached(df, reads_target)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add rows; new columns are allowed and read back with schema merging."""
-        df = self._detached(name, df)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
