@@ -46,11 +46,14 @@ def assign_keys(df: DataFrame, key_col: str, order_cols: list[str] | None = None
     cols = df.columns
     order = _order_columns(df, order_cols or [])
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(f"`{c}`").asc_nulls_first() for c in order]
 
     distinct = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__copies"))
-    ordered = (distinct
-               .repartitionByRange(n_parts, *[F.col(f"`{c}`").asc_nulls_first() for c in order])
-               .sortWithinPartitions(*[F.col(f"`{c}`").asc_nulls_first() for c in order]))
+    # Without a fixed count, adaptive execution merges neighbouring ranges
+    # into partitions of a useful size, so a small table is not spread thin.
+    ranged = (distinct.repartitionByRange(partitions, *sort_cols) if partitions
+              else distinct.repartitionByRange(*sort_cols))
+    ordered = ranged.sortWithinPartitions(*sort_cols)
     fixed = (ordered.checkpoint(eager=True)
              .withColumn("__pid", F.spark_partition_id())
              .withColumn("__pos", F.monotonically_increasing_id()))

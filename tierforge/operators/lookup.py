@@ -10,6 +10,8 @@ larger one is shuffle-joined and AQE splits skewed fact partitions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,24 @@ def attach_key(fact: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], ke
         cond = term if cond is None else cond & term
     joined = fact.join(side, cond, "left")
     return joined.drop(*[f"__lk_{i}" for i in range(len(pairs))])
+
+
+def attach_keys(fact: DataFrame, lookups: list[tuple[DataFrame, list[tuple[str, str]], str, str]],
+                broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Attach several dimension keys; each item is (dim, pairs, key column, output name).
+
+    The lookup tables are independent, so their size checks run as
+    concurrent jobs; the joins then form one plan.
+    """
+    tables = [lookup_table(dim, [d for _, d in pairs], key_col, out_name)
+              for dim, pairs, key_col, out_name in lookups]
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        sides = list(pool.map(lambda t: size_checked_broadcast(t, broadcast_limit), tables))
+    out = fact
+    for side, (_, pairs, _, _) in zip(sides, lookups):
+        cond = None
+        for i, (f, _) in enumerate(pairs):
+            term = F.col(f) == F.col(f"__lk_{i}")
+            cond = term if cond is None else cond & term
+        out = out.join(side, cond, "left").drop(*[f"__lk_{i}" for i in range(len(pairs))])
+    return out

@@ -8,13 +8,14 @@ give the smallest key (see :mod:`tierforge.operators.lookup`).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..functions.audit import DEFAULT_RUN_TS, add_load_time
 from ..operators.conform import conform
 from ..functions.casts import month_start
-from ..operators.lookup import attach_key
+from ..operators.lookup import attach_keys
 from ..session import scratch_path
 from ..sources.readers import read_source
 from ..sources.warehouse import Warehouse
@@ -55,16 +56,22 @@ def key_fact(conformed: DataFrame, dims: dict[str, DataFrame], lookups,
              run_ts: dt.datetime | Column = DEFAULT_RUN_TS) -> DataFrame:
     """Attach each lookup's key, keys first, then the load time."""
     source_cols = conformed.columns
-    keyed = conformed
-    for dim_name, pairs, key in lookups:
-        keyed = attach_key(keyed, dims[dim_name], pairs, key, key)
+    keyed = attach_keys(conformed, [(dims[dim_name], pairs, key, key)
+                                    for dim_name, pairs, key in lookups])
     keyed = keyed.select(*[k for _, _, k in lookups], *source_cols)
     return add_load_time(keyed, run_ts)
 
 
 def silver_dims(spark: SparkSession, src_dir: str, names) -> dict[str, DataFrame]:
-    """The silver form of the named dimensions, read from ``src_dir``."""
-    return {n: silver_table(spark, src_dir, n) for n in names}
+    """The silver form of the named dimensions, read from ``src_dir``.
+
+    Keying a dimension runs a few small jobs; the dimensions are
+    independent, so they are keyed concurrently.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        frames = list(pool.map(lambda n: silver_table(spark, src_dir, n), names))
+    return dict(zip(names, frames))
 
 
 def build_fact_actuals(spark: SparkSession, src_dir: str,
