@@ -97,7 +97,7 @@ SHEETS = ["sales_org_tl", "sales_org_tse"]
 ALL_SOURCES = DIMENSIONS + FACTS
 
 
-# Raw columns of every source table as the reference SQL reads them. Each is
+# Raw columns of every source table, as the DuckDB SQL of the tests reads them. Each is
 # (raw header, kind): s text, i lenient integer, b bigint, d day-first date,
 # t passed through, m month label, x dropped.
 RAW_COLUMNS = {
