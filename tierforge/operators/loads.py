@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.defaults import UNKNOWN_DATE
+from .lookup import size_checked_broadcast
 
 
 
@@ -101,7 +102,9 @@ def replay_replace_period(rows: DataFrame, period_col: str, issue_col: str = "ex
     in_period = rows.join(F.broadcast(periods), issue_col).where(
         F.col(period_col) == F.col("__period")).drop("__period")
     keys = [period_col] + list(grain or [])
-    winners = in_period.groupBy(*keys).agg(F.max(issue_col).alias("__winner"))
+    # One row per period (and grain value): broadcast after a size check,
+    # so the rows of a large period never meet in one task.
+    winners = size_checked_broadcast(in_period.groupBy(*keys).agg(F.max(issue_col).alias("__winner")))
     return (in_period.join(winners, keys).where(F.col(issue_col) == F.col("__winner"))
             .drop("__winner"))
 

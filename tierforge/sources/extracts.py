@@ -7,7 +7,7 @@ its greatest ``extracted_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.casts import utc_date
@@ -43,12 +43,15 @@ def with_load_time(df: DataFrame, date_col: str = "extract_date", ts_col: str =
 def keep_greatest_per_key(df: DataFrame, group_cols: list[str], key_cols: list[str]) -> DataFrame:
     """One row per ``group_cols + key_cols``: the greatest row, columns compared in order.
 
-    Exact repeats collapse first (map-side, so a large group of copies costs
-    one row); the window is then partitioned by the business key.
+    A ``max`` over the row as a struct (NULL below any value) is combined
+    in each task before the shuffle, so a key with many rows, or many
+    copies of one row, costs one row per task.
     """
-    rest = [c for c in df.columns if c not in group_cols]
-    df = df.distinct()
-    w = Window.partitionBy(*group_cols, *key_cols).orderBy(
-        *[F.col(f"`{c}`").desc_nulls_last() for c in rest])
-    return (df.withColumn("__rank", F.row_number().over(w))
-            .where(F.col("__rank") == 1).drop("__rank"))
+    rest = [c for c in df.columns if c not in group_cols and c not in key_cols]
+    keys = list(group_cols) + list(key_cols)
+    if not rest:
+        return df.select(*keys).distinct().select(*df.columns)
+    best = df.groupBy(*[F.col(f"`{c}`") for c in keys]).agg(
+        F.max(F.struct(*[F.col(f"`{c}`") for c in rest])).alias("__best"))
+    return best.select(*[F.col(f"`{c}`") if c in keys else F.col(f"__best.`{c}`").alias(c)
+                         for c in df.columns])
