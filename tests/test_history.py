@@ -113,3 +113,26 @@ def test_outlet_as_of_equals_replay_up_to_that_moment(spark, src):
     want = target.where(F.col("is_active") == 1).drop("is_active")
     got = Hq.outlet_master_as_of(spark, src, as_of)
     _same(got.select(*want.columns), want)
+
+
+def test_merges_on_built_rows_with_nulls(spark):
+    import datetime as dt
+    t1 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    t2 = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    schema = "code string, seg string, other string"
+    first = spark.createDataFrame([("A", None, "x"), ("B", "s1", "y"), ("C", "s2", "z")], schema)
+    second = spark.createDataFrame([("A", "s9", "x2"), ("B", "s1", "y2"), ("D", None, "w")], schema)
+    # Type 1: a change from NULL counts; untracked columns keep their stored values.
+    t = M.merge_type1(None, first, ["code"], ["seg"], "k", t1)
+    t = M.merge_type1(t.checkpoint(eager=True), second, ["code"], ["seg"], "k", t2)
+    rows = {r.code: r for r in t.collect()}
+    assert sorted(rows) == ["A", "B", "C", "D"]
+    assert (rows["A"].seg, rows["A"].other, rows["A"].k) == ("s9", "x", 1)
+    assert rows["A"].updated_at is not None and rows["B"].updated_at is None
+    assert rows["D"].k == 4 and rows["C"].seg == "s2"
+    # Type 2 with dates: A gets a second version, B and C keep one, D opens.
+    v = M.merge_type2_dated(None, first, ["code"], ["seg"], "k", t1)
+    v = M.merge_type2_dated(v.checkpoint(eager=True), second, ["code"], ["seg"], "k", t2)
+    versions = sorted((r.code, r.k, r.seg, r.end_date.year) for r in v.collect())
+    assert versions == [("A", 1, None, 2024), ("A", 4, "s9", 9999), ("B", 2, "s1", 9999),
+                        ("C", 3, "s2", 9999), ("D", 5, None, 9999)]

@@ -21,16 +21,22 @@ def read_source(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
-              partition_column: str | None = None, lower_bound: int | None = None,
-              upper_bound: int | None = None, num_partitions: int | None = None,
-              fetch_size: int = 10_000) -> DataFrame:
+              partition_column: str | None = None, lower_bound=None, upper_bound=None,
+              num_partitions: int | None = None, fetch_size: int = 10_000,
+              custom_schema: str | None = None) -> DataFrame:
     """Read a database table; with a partition column, in parallel ranges.
 
-    Filters and projections applied to the result are pushed into the
-    generated SQL, so only needed rows and columns travel.
+    The partition column may be numeric, a date or a timestamp; bounds only
+    set the range stride, no row is filtered by them. ``custom_schema``
+    (DDL such as ``"CompanyCode BIGINT, extracted_at TIMESTAMP"``) fixes the
+    Spark types of the named columns. Filters and projections applied to
+    the result are pushed into the generated SQL, so only needed rows and
+    columns travel.
     """
     reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
               .option("fetchsize", str(fetch_size)))
+    if custom_schema:
+        reader = reader.option("customSchema", custom_schema)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
