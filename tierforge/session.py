@@ -7,8 +7,6 @@ so that every executor of a cluster sees the same files.
 
 from __future__ import annotations
 
-import os
-import shutil
 import tempfile
 import uuid
 
@@ -82,25 +80,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/tierforge-{label}-{uuid.uuid4().hex[:12]}"
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of the session.
-
-    Jobs that run Python code on the executors (pandas state functions)
-    need the package there. A cluster normally has it installed; otherwise
-    the package is zipped once per application and added with
-    ``addPyFile``, which the driver serves to every executor.
-    """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="tierforge-package-")
-    archive = shutil.make_archive(os.path.join(staging, "tierforge"), "zip",
-                                  root_dir=os.path.dirname(package_dir),
-                                  base_dir=os.path.basename(package_dir))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
