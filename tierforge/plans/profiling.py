@@ -12,6 +12,8 @@ a table costs one row per task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,43 +139,51 @@ def column_profile(spark: SparkSession, src_dir: str) -> DataFrame:
     return out
 
 
-def approx_profile_table(df: DataFrame, table_name: str, rsd: float = DISTINCT_RSD,
-                         exact_below: int = EXACT_BELOW) -> DataFrame:
+APPROX_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("nulls", T.LongType()),
+    T.StructField("approx_distinct", T.DoubleType()),
+])
+
+
+def approx_profile_rows(df: DataFrame, table_name: str, rsd: float = DISTINCT_RSD,
+                        exact_below: int = EXACT_BELOW) -> list[tuple]:
     """Per raw column: exact rows and NULLs, estimated distinct values.
 
     The table is melted to (column, value) cells and grouped by column, so
     each task keeps one small HyperLogLog sketch per column and merges it in
-    the shuffle. Columns whose estimate is small then get an exact count
-    from a second pass over just those columns, whose per-task hash tables
-    stay tiny.
+    the shuffle; one row per column comes back. Columns whose estimate is
+    small then get an exact count from a second pass over just those
+    columns, whose per-task hash tables stay tiny.
     """
-    cells = melt(df)
-    sketch = cells.groupBy("column_name").agg(
+    sketch = melt(df).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         (F.count(F.lit(1)) - F.count("value")).alias("nulls"),
-        F.approx_count_distinct("value", rsd).alias("estimate"))
-    small = [r["column_name"] for r in sketch.where(F.col("estimate") < exact_below)
-             .select("column_name").collect()]
-    if not small:
-        return sketch.select(
-            F.lit(table_name).alias("table_name"), "column_name",
-            F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
-            F.col("estimate").cast("double").alias("approx_distinct"))
-    exact = (melt(df, small).where(F.col("value").isNotNull()).select("column_name", "value")
-             .distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("exact")))
-    return sketch.join(F.broadcast(exact), "column_name", "left").select(
-        F.lit(table_name).alias("table_name"), "column_name",
-        F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_distinct"))
+        F.approx_count_distinct("value", rsd).alias("estimate")).collect()
+    small = [r["column_name"] for r in sketch if r["estimate"] < exact_below]
+    exact: dict[str, int] = {}
+    if small:
+        counted = (melt(df, small).where(F.col("value").isNotNull()).select("column_name", "value")
+                   .distinct().groupBy("column_name").count().collect())
+        exact = {r["column_name"]: int(r["count"]) for r in counted}
+    by_name = {r["column_name"]: r for r in sketch}
+    return [(table_name, c, int(by_name[c]["rows"]), int(by_name[c]["nulls"]),
+             float(exact.get(c, 0) if c in small else by_name[c]["estimate"]))
+            for c in df.columns]
 
 
 def approx_column_profile(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Exact row and NULL counts, estimated distinct values, for the large tables."""
-    parts = [approx_profile_table(read_source(spark, src_dir, name), name) for name in LARGE_TABLES]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Exact row and NULL counts, estimated distinct values, for the large tables.
+
+    The tables are profiled as concurrent jobs; the result has one row per
+    column.
+    """
+    with ThreadPoolExecutor(max_workers=len(LARGE_TABLES)) as pool:
+        parts = list(pool.map(
+            lambda name: approx_profile_rows(read_source(spark, src_dir, name), name), LARGE_TABLES))
+    return spark.createDataFrame([row for part in parts for row in part], APPROX_SCHEMA)
 
 
 HOT_COLUMNS = ["CustomerCode", "SKUCode"]
