@@ -130,3 +130,14 @@ def test_daily_replay_builds_history(spark, sf001, tmp_path):
     versions = spark.read.parquet(str(tmp_path / "replay" / "warehouse" / "customer_master"))
     open_rows = versions.where(F.year("end_date") == 9999).groupBy("customercode").count()
     assert open_rows.where(F.col("count") != 1).count() == 0
+
+
+def test_warehouse_tables_summary(spark, sf0001):
+    rows = {r.table_name: r for r in gold.gold_warehouse_tables(spark, sf0001).collect()}
+    assert sorted(rows) == sorted(TABLES)
+    for name, r in rows.items():
+        if SPECS[name].key:
+            # Keys are dense from 1 in a first run: one per stored row.
+            assert (r.min_key, r.max_key) == (1, r.rows), name
+        else:
+            assert r.min_key is None and r.max_key is None

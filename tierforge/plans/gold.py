@@ -193,6 +193,36 @@ def gold_warehouse_run(spark: SparkSession, src_dir: str,
     return run.log(started)
 
 
+def warehouse_tables(run: GoldRun) -> DataFrame:
+    """Row count and surrogate-key range of every stored table of a warehouse.
+
+    One aggregate per table (counts combine in each task); tables without a
+    surrogate key (the facts) report NULL key bounds.
+    """
+    parts = []
+    for name in DIMENSIONS + FACTS:
+        if not run.wh.exists(name):
+            continue
+        key = SPECS[name].key
+        df = run.wh.read(name)
+        lo = F.min(key) if key else F.lit(None)
+        hi = F.max(key) if key else F.lit(None)
+        parts.append(df.agg(F.lit(name).alias("table_name"),
+                            F.count(F.lit(1)).cast("bigint").alias("rows"),
+                            lo.cast("bigint").alias("min_key"), hi.cast("bigint").alias("max_key")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def gold_warehouse_tables(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Run the gold job into an empty warehouse; report each table's rows and key range."""
+    run = GoldRun(spark, scratch_path(spark, "warehouse"), source_reader(spark, src_dir))
+    run.run()
+    return warehouse_tables(run)
+
+
 def control_log_run(spark: SparkSession, src_dir: str) -> DataFrame:
     """The control log of a first full gold run into an empty warehouse."""
     return gold_warehouse_run(spark, src_dir, scratch_path(spark, "warehouse"))
