@@ -9,7 +9,6 @@ aggregation, ordered in a tiny frame and broadcast back to the rows.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
