@@ -13,6 +13,7 @@ pair is left out for the size of its bucket.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.llm.text import SPACES, Block, blocks, mix
+from tierforge.operators.lookup import size_checked_broadcast
 from tierforge.session import scratch_path
 
 SHINGLE_WORDS = 5
@@ -121,11 +123,11 @@ def _pairs_of_runs(start: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.nda
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each bucket that may reach the threshold; input is sorted by bucket."""
+    """Texts of each bucket with the later ones they may be similar to; input is sorted by bucket."""
     needed = fewest_matches()
     rest: pa.Table | None = None
 
-    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def compare(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
         bucket, low, high, side, band, text = (
             table.column(c).to_numpy() for c in ("bucket", "low", "high", "side", "band", "text_id"))
@@ -135,6 +137,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               | (high[1:] != high[:-1])))
         start = np.flatnonzero(new)
         size = np.diff(np.append(start, len(bucket)))
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i, j in _pairs_of_runs(start[size > 1], size[size > 1]):
             keep = (low[i] == high[i]) | (side[i] != side[j])
             i, j, matches, seen = i[keep], j[keep], 0, 0
@@ -145,11 +148,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A pair may meet in several bands; the first one reports it.
             same = (signature[i] == signature[j]).reshape(-1, BANDS, ROWS).all(axis=2)
             keep = same.argmax(axis=1) == band[i]
-            i, j = i[keep], j[keep]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (bucket[i], low[i], high[i], np.minimum(text[i], text[j]),
-                                       np.maximum(text[i], text[j]))],
-                names=["bucket", "low", "high", "a", "b"])
+            left.append(i[keep])
+            right.append(j[keep])
+        i, j = np.concatenate(left), np.concatenate(right)
+        rows = np.unique(np.concatenate((i, j)))
+        partners = np.bincount(np.searchsorted(rows, i), minlength=len(rows))
+        later = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(partners))), pa.int32()),
+                                         pa.array(text[j[np.argsort(i, kind="stable")]]))
+        kept = table.select(["bucket", "low", "high", "text_id", "copies"]).take(pa.array(rows))
+        return kept.append_column("later", later).combine_chunks()
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -158,29 +165,47 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = np.logical_and.reduce([k == k[-1] for k in keys]) if table.num_rows else np.zeros(0, bool)
         cut = len(same) - int(same[::-1].argmin()) if len(same) and not same.all() else 0
         if cut:
-            yield from pairs(table.slice(0, cut))
+            yield from compare(table.slice(0, cut)).to_batches()
         rest = table.slice(cut)
     if rest is not None and rest.num_rows:
-        yield from pairs(rest)
+        yield from compare(rest).to_batches()
 
 
-def _verify(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-    """Exact similarity of one bucket's pairs; keeps those that reach the threshold."""
-    sets = {}
-    number = texts.column("text_id").to_pylist()
-    for block in blocks(texts.column("text").combine_chunks()):
-        for shingles in _shingles(block):
-            sets[number[len(sets)]] = shingles
-    out = []
-    for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist(), strict=True):
-        x, y = sets[a], sets[b]
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        union = len(x) + len(y) - both
-        if both >= THRESHOLD * union:
-            out.append((a, b, both / union))
-    a, b, s = zip(*out, strict=True) if out else ((), (), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()),
-                     "similarity": pa.array(s, pa.float64())})
+def _verify(bucket: pa.Table) -> pa.Table:
+    """Exact comparison of one bucket's pairs.
+
+    Returns each linked text once: how many documents this bucket links it to,
+    and the smallest text it is tied to here. The pairs themselves, whose
+    number may grow with the square of the bucket, stay inside the task.
+    """
+    number = bucket.column("text_id").to_pylist()
+    copies = dict(zip(number, bucket.column("copies").to_pylist(), strict=True))
+    texts = blocks(bucket.column("text").combine_chunks())
+    sets = dict(zip(number, (s for block in texts for s in _shingles(block)), strict=True))
+    linked: Counter[int] = Counter()
+    parent = {n: n for n in number}
+
+    def root(n: int) -> int:
+        while parent[n] != n:
+            parent[n] = parent[parent[n]]
+            n = parent[n]
+        return n
+
+    for a, later in zip(number, bucket.column("later").to_pylist(), strict=True):
+        for b in later:
+            x, y = sets[a], sets[b]
+            if min(len(x), len(y)) < THRESHOLD * max(len(x), len(y)):
+                continue
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            if both >= THRESHOLD * (len(x) + len(y) - both):
+                linked[a] += copies[b]
+                linked[b] += copies[a]
+                first, second = sorted((root(a), root(b)))
+                parent[second] = first
+    found = list(linked)
+    return pa.table({"text_id": pa.array(found, pa.int64()),
+                     "linked": pa.array([linked[n] for n in found], pa.int64()),
+                     "tied_to": pa.array([root(n) for n in found], pa.int64())})
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -197,9 +222,14 @@ def distinct_texts(numbered: DataFrame) -> DataFrame:
         F.min("signature").alias("signature")), "near-texts")
 
 
-def similar_pairs(texts: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Pairs (a, b, similarity), a < b, of different texts at or above the threshold."""
-    signed = texts.where("signature is not null").select("text_id", "signature")
+def similar_texts(texts: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Texts with others at or above the threshold: (text_id, linked, tied_to).
+
+    A text has one row per bucket in which pairs of it were found; each pair is
+    counted in one bucket only. ``linked`` counts documents, ``tied_to`` is the
+    smallest text connected to it in that bucket.
+    """
+    signed = texts.where("signature is not null").select("text_id", "copies", "signature")
     bands = signed.select("text_id", F.posexplode(F.array(*[
         F.xxhash64(F.lit(k), F.substring("signature", k * ROWS + 1, ROWS)) for k in range(BANDS)
     ])).alias("band", "bucket"))
@@ -212,16 +242,14 @@ def similar_pairs(texts: DataFrame, numbered: DataFrame) -> DataFrame:
                    F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
            .join(signed, "text_id"))
     key = ["bucket", "low", "high"]
-    pairs = _stored(met.repartition(*key).sortWithinPartitions(*key).mapInArrow(
-        _compare, "bucket long, low int, high int, a long, b long"), "near-pairs")
-    # A text goes only to the buckets that report a pair of it.
-    in_bucket = [f"in_{k}" for k in key]
-    wanted = pairs.select(*[F.col(k).alias(n) for k, n in zip(key, in_bucket, strict=True)],
-                          F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    bodies = wanted.join(numbered.select(
-        F.col("row_id").alias("text_id"), F.col("document.text").cast("binary").alias("text")), "text_id")
-    return _stored(pairs.groupBy(*key).cogroup(bodies.groupBy(*in_bucket)).applyInArrow(
-        _verify, "a long, b long, similarity double"), "near-links")
+    likely = _stored(met.repartition(*key).sortWithinPartitions(*key).mapInArrow(
+        _compare, "bucket long, low int, high int, text_id long, copies long, later array<long>"), "near-likely")
+    # Only texts of likely pairs travel, each to the buckets that compare it.
+    needed = size_checked_broadcast(likely.select(F.col("text_id").alias("row_id")).distinct())
+    bodies = numbered.join(needed, "row_id", "left_semi").select(
+        F.col("row_id").alias("text_id"), F.col("document.text").cast("binary").alias("text"))
+    return _stored(likely.join(bodies, "text_id").groupBy(*key).applyInArrow(
+        _verify, "text_id long, linked long, tied_to long"), "near-links")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -244,7 +272,8 @@ def connected(links: DataFrame) -> DataFrame:
         return (tied.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                 .union(least.select("a", F.col("least").alias("b"))))
 
-    edges, before = links.select("a", "b"), None
+    edges, before = links.where("text_id != tied_to").select(
+        F.col("text_id").alias("a"), F.col("tied_to").alias("b")), None
     while True:
         edges = _stored(tie(tie(edges, True), False).where("a != b").distinct(), "near-groups")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
@@ -275,10 +304,8 @@ def near_duplicate_links(documents: DataFrame) -> DataFrame:
     """
     rows = _numbered(documents.select("doc_id", "text"))
     texts = distinct_texts(rows)
-    links = similar_pairs(texts, rows)
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("text_id", "other")
-    linked = (both.join(texts.select(F.col("text_id").alias("other"), "copies"), "other")
-              .groupBy("text_id").agg(F.sum("copies").alias("linked")))
+    links = similar_texts(texts, rows)
+    linked = links.groupBy("text_id").agg(F.sum("linked").alias("linked"))
     groups = connected(links)
     known = (texts.select("text_key", "text_id", "copies").join(linked, "text_id", "left")
              .join(groups, "text_id", "left")
@@ -299,9 +326,11 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     """
     rows = _numbered(documents)
     texts = distinct_texts(rows)
-    groups = connected(similar_pairs(texts, rows))
-    first = texts.select("text_id").join(groups, "text_id", "left_anti")
-    return rows.join(first, rows.row_id == first.text_id, "left_semi").select("document.*")
+    groups = connected(similar_texts(texts, rows))
+    copies = rows.select("row_id", "text_key").join(texts.where("copies > 1"), "text_key").where(
+        "row_id != text_id").select("row_id")
+    surplus = size_checked_broadcast(_stored(copies.union(groups.select("text_id")), "near-surplus"))
+    return rows.join(surplus, "row_id", "left_anti").select("document.*")
 
 
 def near_duplicates_of_documents(spark: SparkSession, src_dir: str) -> DataFrame:
