@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text accepted by the lenient integer reading; group 1 is the integer part.
-LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 # Exact day-first date text: two-digit day, two-digit month, four-digit year.
-DAY_FIRST_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+DAY_FIRST_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 # Plain decimal number text (sign, digits, optional fraction).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # English month abbreviations, January to December.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -61,7 +61,7 @@ def month_label_date(c: Column | str) -> Column:
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
                                 F.lower(F.substring(col, 1, 3)))
     yy = F.substring(col, 5, 2)
-    ok = (F.length(col) >= 6) & (month_no > 0) & yy.rlike("^[0-9]{2}$")
+    ok = (F.length(col) >= 6) & (month_no > 0) & yy.rlike(r"^[0-9]{2}\z")
     return F.when(ok, F.make_date(F.lit(2000) + yy.cast("int"), month_no.cast("int"), F.lit(1)))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 def normalize_header(name: str) -> str:
     """Normalise one raw header name."""
-    return name.strip(" ").replace(" ", "_").lower()
+    return "".join(c.lower() for c in name.strip(" ").replace(" ", "_"))
 
 
 def colliding_names(names: list[str]) -> set[str]:

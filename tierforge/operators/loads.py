@@ -9,7 +9,7 @@ aggregation, ordered in a tiny frame and broadcast back to the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.defaults import UNKNOWN_DATE
@@ -119,8 +119,10 @@ def replay_incremental(rows: DataFrame, date_col: str, batch_col: str = "extract
     per-batch report).
     """
     real = F.when(F.col(date_col) != _unknown(), F.col(date_col))
-    per_batch = rows.groupBy(batch_col).agg(
-        F.count(F.lit(1)).alias("batch_rows"), F.max(real).alias("__max_real"))
+    # One row per batch and date: marks and report follow from this small table.
+    days = rows.groupBy(batch_col, date_col).agg(F.count(F.lit(1)).alias("__n"))
+    per_batch = days.groupBy(batch_col).agg(
+        F.sum("__n").alias("batch_rows"), F.max(real).alias("__max_real"))
     order = Window.orderBy(batch_col)
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     stored = F.lit(mark).cast("date")
@@ -129,16 +131,21 @@ def replay_incremental(rows: DataFrame, date_col: str, batch_col: str = "extract
         batch_col, "batch_rows",
         ((F.row_number().over(order) == 1) & F.lit(empty_target)).alias("__first"),
         F.coalesce(F.greatest(running, stored), running, stored).alias("mark_before"))
-    flagged = rows.join(F.broadcast(marks.drop("batch_rows")), batch_col)
     known = F.col(date_col) != _unknown()
     take = F.col("__first") | (known & (F.col("mark_before").isNull()
                                         | (F.col(date_col) > F.col("mark_before"))))
-    flagged = flagged.withColumn("__take", take)
-    appended = flagged.where("__take").drop("__first", "mark_before", "__take")
-    counts = flagged.groupBy(batch_col).agg(
-        F.sum(F.col("__take").cast("long")).alias("appended"),
-        F.sum((~F.col("__take") & known).cast("long")).alias("skipped_late"),
-        F.sum((~F.col("__take") & ~known).cast("long")).alias("skipped_unknown"))
+
+    def flagged(df: DataFrame) -> DataFrame:
+        return df.join(F.broadcast(marks.drop("batch_rows")), batch_col).withColumn("__take", take)
+
+    def total(condition) -> Column:
+        return F.sum(F.when(condition, F.col("__n")).otherwise(0))
+
+    appended = flagged(rows).where("__take").drop("__first", "mark_before", "__take")
+    counts = flagged(days).groupBy(batch_col).agg(
+        total(F.col("__take")).alias("appended"),
+        total(~F.col("__take") & known).alias("skipped_late"),
+        total(~F.col("__take") & ~known).alias("skipped_unknown"))
     report = marks.join(counts, batch_col).select(
         batch_col, F.col("batch_rows").cast("long"), "appended", "skipped_late",
         "skipped_unknown", F.when(~F.col("__first"), F.col("mark_before")).alias("mark_before"))

@@ -22,17 +22,20 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.audit import DEFAULT_ACTOR, DEFAULT_RUN_TS, OPEN_END_TS, ts_literal
 from ..functions.casts import month_start, utc_date
 from ..operators import loads as L
 from ..operators import merge as M
-from ..operators.control import CONTROL_LOG, logged_load
+from ..operators.conform import conform
+from ..operators.control import CONTROL_LOG, batch_control_rows, logged_load
+from ..operators.keys import assign_keys, max_key
 from ..session import scratch_path
-from ..sources.extracts import keep_greatest_per_key
+from ..sources.extracts import keep_greatest_per_key, with_extract_date, with_load_time
 from ..sources.readers import read_source
 from ..sources.warehouse import Warehouse
 from .facts import ACTUALS_LOOKUPS, PLAN_LOOKUPS, conform_actuals, conform_plan, key_fact
@@ -47,16 +50,44 @@ CHANGE_EVENTS = "change_events"
 SourceReader = Callable[[str], DataFrame]
 
 
+def with_lasting_keys(wh: Warehouse, name: str, rows: DataFrame, business_key: list[str],
+                      key: str) -> DataFrame:
+    """``rows`` with the key that each business key was first given, for ever.
+
+    A small table beside the dimension keeps every number ever given. New
+    business keys continue from the largest, in order; none is reused, so
+    stored facts keep pointing at their own rows after any refresh.
+    """
+    table = f"{name}_keys"
+    known = wh.read_or_none(table)
+    new = rows.select(*business_key).distinct()
+    if known is not None:
+        new = new.join(known, _same(new, known, business_key), "left_anti")
+    start = 1 if known is None else max_key(known, key) + 1
+    wh.append(table, assign_keys(new, key, business_key, start=start))
+    given = wh.read(table)
+    return rows.join(given, _same(rows, given, business_key), "left").select(
+        given[key], *[rows[c] for c in rows.columns])
+
+
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Equal in all columns; NULL equals NULL."""
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+
+
 class GoldRun:
     """One run of the gold job against a warehouse root."""
 
     def __init__(self, spark: SparkSession, warehouse_root: str, read: SourceReader,
-                 run_ts: dt.datetime = DEFAULT_RUN_TS, actor: str = DEFAULT_ACTOR):
+                 run_ts: dt.datetime = DEFAULT_RUN_TS, actor: str = DEFAULT_ACTOR,
+                 every_arrival: bool = False):
         self.spark = spark
         self.wh = Warehouse(spark, warehouse_root)
         self.read = read
         self.run_ts = run_ts
         self.actor = actor
+        # Facts are loaded arrival day by arrival day, not as one delivery.
+        self.every_arrival = every_arrival
 
     # -- helpers -----------------------------------------------------------
 
@@ -83,8 +114,11 @@ class GoldRun:
     # -- loaders -----------------------------------------------------------
 
     def full_refresh(self, name: str) -> int:
-        before = self._count(name)
-        self.wh.overwrite(name, silver_dimension(self.read(name), SPECS[name], self.run_ts, self.actor))
+        spec, before = SPECS[name], self._count(name)
+        rows = silver_dimension(self.read(name), spec, self.run_ts, self.actor)
+        if spec.business_key:
+            rows = with_lasting_keys(self.wh, name, rows.drop(spec.key), list(spec.business_key), spec.key)
+        self.wh.overwrite(name, rows)
         return self._count(name) - before
 
     def merge(self, name: str) -> int:
@@ -96,7 +130,11 @@ class GoldRun:
         ts = self.run_ts
         if spec.loader == "scd1":
             if target is not None:
-                self.wh.append(CHANGE_EVENTS, M.type1_change_events(target, source, bk, tracked, key, name))
+                events = M.type1_change_events(target, source, bk, tracked, key, name)
+                if (logged := self.wh.read_or_none(CHANGE_EVENTS)) is not None:
+                    # A run stopped after this step logged them already.
+                    events = events.subtract(logged.where(F.col("table_name") == name).select(*events.columns))
+                self.wh.append(CHANGE_EVENTS, events)
             result = M.merge_type1(target, source, bk, tracked, key, ts, self.actor)
         elif spec.loader == "scd2_dates":
             result = M.merge_type2_dated(target, source, bk, tracked, key, ts, self.actor)
@@ -104,13 +142,24 @@ class GoldRun:
             result = M.merge_type2_flagged(target, source, bk, tracked, key, ts)
         else:
             raise ValueError(f"unknown merge loader {spec.loader!r} for {name}")
-        self.wh.overwrite(name, result, reads_target=target is not None)
+        self.wh.overwrite(name, result)
         return self._count(name) - before
 
     def _dims(self, lookups) -> dict[str, DataFrame]:
         return {d: self.current_dimension(d) for d, _, _ in lookups}
 
+    def _plan_issues(self) -> int:
+        """Every issue in the source replaces the month it carries, in order."""
+        rows = with_extract_date(conform_plan(self.read(PLAN)))
+        keyed = key_fact(rows, self._dims(PLAN_LOOKUPS), PLAN_LOOKUPS, self.run_ts)
+        before = self._count(PLAN)
+        self.wh.overwrite_partitions(
+            PLAN, L.replay_replace_period(keyed, "month", "extract_date").drop("extract_date"), ["month"])
+        return self._count(PLAN) - before
+
     def plan(self) -> int:
+        if self.every_arrival:
+            return self._plan_issues()
         keyed = key_fact(conform_plan(self.read(PLAN)), self._dims(PLAN_LOOKUPS), PLAN_LOOKUPS,
                          self.run_ts)
         target = self.wh.read(PLAN).select(*keyed.columns) if self.wh.exists(PLAN) else None
@@ -118,19 +167,25 @@ class GoldRun:
         if rows is None:
             return 0
         before = 0 if target is None else target.where(F.col("month") == F.lit(period)).count()
-        seen = Observation("plan_rows")
-        self.wh.overwrite_partitions(PLAN, rows.observe(seen, F.count(F.lit(1)).alias("n")), ["month"])
-        return int(seen.get["n"]) - before
+        self.wh.overwrite_partitions(PLAN, rows, ["month"])
+        return self.wh.read(PLAN).where(F.col("month") == F.lit(period)).count() - before
 
     def actuals(self) -> int:
         rows = conform_actuals(self.read(ACTUALS))
         target = self.wh.read(ACTUALS) if self.wh.exists(ACTUALS) else None
-        take = L.incremental_rows(target, rows, "transactiondate")
+        if self.every_arrival:
+            empty = target is None or target.isEmpty()
+            take, _ = L.replay_incremental(
+                with_extract_date(rows), "transactiondate", empty_target=empty,
+                mark=None if empty else L.high_water_mark(target, "transactiondate"))
+            take = take.drop("extract_date")
+        else:
+            take = L.incremental_rows(target, rows, "transactiondate")
         keyed = key_fact(take, self._dims(ACTUALS_LOOKUPS), ACTUALS_LOOKUPS, self.run_ts)
-        seen = Observation("actuals_rows")
-        out = keyed.withColumn(ACTUALS_PARTITION, month_start("transactiondate"))
-        self.wh.append(ACTUALS, out.observe(seen, F.count(F.lit(1)).alias("n")), [ACTUALS_PARTITION])
-        return int(seen.get["n"])
+        before = self._count(ACTUALS)
+        self.wh.append(ACTUALS, keyed.withColumn(ACTUALS_PARTITION, month_start("transactiondate")),
+                       [ACTUALS_PARTITION])
+        return self._count(ACTUALS) - before
 
     def load(self, name: str) -> int:
         if name == PLAN:
@@ -179,6 +234,30 @@ def resume_run(run: GoldRun, started: dt.datetime) -> None:
     run.run([t for t in DIMENSIONS + FACTS if t not in done])
 
 
+def full_refresh_replay(spark: SparkSession, src_dir: str,
+                        warehouse_root: str | None = None) -> DataFrame:
+    """The geography dimension after every dated extract replaced it, in order.
+
+    A state keeps its first key for ever, also when it is missing from an
+    extract and comes back. Each extract overwrites the stored table and is
+    logged with the rows it added or removed.
+    """
+    name, spec = "geography_master", SPECS["geography_master"]
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    rows = with_load_time(with_extract_date(conform(read_source(spark, src_dir, "geography_extracts"), spec.rule)))
+    columns = [c for c in rows.columns if c not in ("extract_date", "extracted_at", "load_ts")]
+    extracts = rows.groupBy("extract_date").agg(F.unix_micros(F.max("load_ts")).alias("at")).orderBy("extract_date")
+    for extract in extracts.collect():
+        part = keep_greatest_per_key(rows.where(F.col("extract_date") == F.lit(extract["extract_date"]))
+                                     .select(*columns), [], list(spec.business_key))
+        before = wh.read(name).count() if wh.exists(name) else 0
+        wh.overwrite(name, with_lasting_keys(wh, name, part, list(spec.business_key), spec.key))
+        wh.append(CONTROL_LOG, batch_control_rows(spark.range(1).select(
+            F.timestamp_micros(F.lit(extract["at"])).alias("load_ts"),
+            F.lit(wh.read(name).count() - before).alias("records_processed")), name))
+    return wh.read(name)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -271,14 +350,21 @@ def extract_dates(spark: SparkSession, src_dir: str) -> list[dt.date]:
     return sorted(d for d in dates if d is not None)
 
 
-def as_of_reader(spark: SparkSession, src_dir: str, day: dt.date) -> SourceReader:
-    """Sources as they stood at the end of ``day``: rows that had arrived by then."""
+def as_of_reader(spark: SparkSession, src_dir: str, day: dt.date,
+                 after: dt.date | None = None) -> SourceReader:
+    """Sources as they stood at the end of ``day``: rows that had arrived by then.
+
+    Of the facts, only rows that arrived later than ``after``.
+    """
 
     def read(name: str) -> DataFrame:
         raw = read_source(spark, src_dir, name)
         cols = {c.lower(): c for c in raw.columns}
         if "extracted_at" in cols:
-            raw = raw.where(utc_date(F.col(cols["extracted_at"])) <= F.lit(day))
+            arrived = utc_date(F.col(cols["extracted_at"]))
+            raw = raw.where(arrived <= F.lit(day))
+            if after is not None and name in FACTS:
+                raw = raw.where(arrived > F.lit(after))
         return raw
     return read
 
@@ -287,8 +373,9 @@ def warehouse_daily_replay(spark: SparkSession, src_dir: str,
                            warehouse_root: str | None = None) -> DataFrame:
     """Run bronze, silver and gold once per extract date, in date order.
 
-    On each date the sources are cut to the rows that had arrived by then
-    and landed as bronze snapshots; gold then loads from bronze, so
+    On each date the master data that had arrived by then and the facts that
+    are new since the last run are landed as bronze snapshots; gold then loads
+    from bronze, every plan issue and daily batch of actuals in order, so
     dimension history, the plan and the actuals build up across runs.
     Returns the control log of all runs.
     """
@@ -296,11 +383,12 @@ def warehouse_daily_replay(spark: SparkSession, src_dir: str,
 
     root = warehouse_root or scratch_path(spark, "replay")
     wh_root = f"{root}/warehouse"
+    last = None
     for day in extract_dates(spark, src_dir):
-        cut = as_of_reader(spark, src_dir, day)
+        cut, last = as_of_reader(spark, src_dir, day, last), day
         bronze_root = f"{root}/bronze/{day.isoformat()}"
         land_all(spark, {name: cut(name) for name in ALL_SOURCES}, bronze_root)
         bronze = Warehouse(spark, bronze_root)
         run_ts = dt.datetime.combine(day, dt.time(23, 59, 59), dt.timezone.utc)
-        GoldRun(spark, wh_root, bronze.read, run_ts).run()
+        GoldRun(spark, wh_root, bronze.read, run_ts, every_arrival=True).run()
     return Warehouse(spark, wh_root).read(CONTROL_LOG)

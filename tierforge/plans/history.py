@@ -20,6 +20,7 @@ from ..functions.names import normalize_columns
 from ..operators import history as H
 from ..operators.conform import conform
 from ..operators.control import CONTROL_LOG, batch_control_rows
+from ..operators.lookup import size_checked_broadcast
 from ..session import scratch_path
 from ..sources.extracts import keep_greatest_per_key, with_extract_date, with_load_time
 from ..sources.readers import read_source
@@ -188,7 +189,7 @@ def fact_actuals_point_in_time(spark: SparkSession, src_dir: str) -> DataFrame:
              .where(F.col("extracted_at") >= earliest))
     cond = ((F.col("customercode") == F.col("__code")) & (F.col("__start") <= F.col("extracted_at"))
             & (F.col("extracted_at") < F.col("__end")))
-    return facts.join(versions, cond, "left").select(
+    return facts.join(size_checked_broadcast(versions), cond, "left").select(
         "invoiceno", "customercode", "extracted_at",
         F.col("__key").cast("bigint").alias("customer_version_key"))
 

@@ -103,15 +103,18 @@ def actuals_incremental_load(spark: SparkSession, src_dir: str,
     Rows are filtered before the dimension lookups, so skipped rows never
     reach a join. The fact is stored partitioned by transaction month, the
     per-batch report of skipped rows is stored beside it, and each batch
-    gets a control-log row with the rows it appended.
+    gets a control-log row with the rows it appended. Batches loaded before,
+    in an earlier run into the same warehouse, append nothing.
     """
-    rows = actuals_batches(spark, src_dir).cache()
-    appended, report = L.replay_incremental(rows, "transactiondate")
-    report = report.cache()
+    wh = _warehouse(spark, warehouse_root)
+    target = wh.read_or_none(ACTUALS_TABLE)
+    empty = target is None or target.isEmpty()
+    mark = None if empty else L.high_water_mark(target, "transactiondate")
+    rows = actuals_batches(spark, src_dir)
+    appended, report = L.replay_incremental(rows, "transactiondate", mark=mark, empty_target=empty)
     dims = silver_dims(spark, src_dir, [d for d, _, _ in ACTUALS_LOOKUPS])
     stamped = appended.withColumnRenamed("load_ts", "__load").drop("extract_date")
     keyed = key_fact(stamped, dims, ACTUALS_LOOKUPS, F.col("__load")).drop("__load")
-    wh = _warehouse(spark, warehouse_root)
     wh.append(ACTUALS_TABLE, keyed.withColumn(ACTUALS_PARTITION, month_start("transactiondate")),
               [ACTUALS_PARTITION])
     wh.append("actuals_load_report", report)
@@ -119,8 +122,6 @@ def actuals_incremental_load(spark: SparkSession, src_dir: str,
     wh.append(CONTROL_LOG, batch_control_rows(
         report.join(times, "extract_date").withColumnRenamed("appended", "records_processed"),
         ACTUALS_TABLE))
-    rows.unpersist()
-    report.unpersist()
     return wh.read(ACTUALS_TABLE).select(*keyed.columns)
 
 

@@ -22,12 +22,13 @@ def with_extract_date(df: DataFrame, ts_col: str = "extracted_at",
 def latest_extract(df: DataFrame, ts_col: str = "extracted_at") -> DataFrame:
     """Rows whose arrival date is the greatest in the table.
 
-    The greatest date is a scalar subquery that Spark computes once with a
-    partial aggregate; no row leaves its partition for it.
+    The start of the greatest date is a scalar subquery that Spark computes
+    once with a partial aggregate. The arrival time itself is compared with
+    it, so the scan can skip older extracts by their statistics.
     """
-    ts = F.col(ts_col)
-    latest = df.agg(F.max(utc_date(ts))).scalar()
-    return df.where(utc_date(ts) == latest)
+    day = 86_400_000_000
+    start = F.timestamp_micros(F.floor(F.unix_micros(F.max(ts_col)) / day) * day)
+    return df.where(F.col(ts_col) >= df.agg(start).scalar())
 
 
 def with_load_time(df: DataFrame, date_col: str = "extract_date", ts_col: str = "extracted_at",

@@ -54,9 +54,10 @@ def read_csv_sheet(spark: SparkSession, path: str) -> DataFrame:
     No type inference and no trimming: values keep their spaces and case.
     An unquoted empty cell is a missing value (NULL) and a quoted empty
     cell ``""`` is empty text; the NUL character stands in as the null
-    token so the two stay apart.
+    token so the two stay apart. A quote inside a quoted cell is doubled, and
+    a quoted cell may hold line breaks.
     """
     return (spark.read.option("header", "true").option("inferSchema", "false")
-            .option("nullValue", "\u0000")
+            .option("nullValue", "\u0000").option("escape", '"').option("multiLine", "true")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "PERMISSIVE").csv(path))

@@ -1,17 +1,29 @@
 """Stored tables: a warehouse of parquet folders under one root path.
 
-Each table is a folder ``<root>/<name>``. Writes are whole-table overwrites,
-dynamic overwrites of the partitions a frame touches, or appends. A frame
-that reads the table it replaces is first checkpointed to the shared
-checkpoint folder, so the overwrite never reads files it is deleting and a
-failed write can be retried from the checkpoint.
+A table is a folder ``<root>/<name>`` with one sub-folder per version. Replacing
+the whole table writes a new version beside the old one; readers take the newest
+version whose write was finished, so a stop in the middle of a write leaves the
+old table in place, and a frame may read the table that it replaces. Appends and
+replaced partitions go into the current version.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import checkpoint_dir
+FINISHED = "_SUCCESS"
+
+
+def _folder(spark: SparkSession, path: str):
+    """Hadoop file system and path object of a folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True when a write to the folder has finished."""
+    fs, _ = _folder(spark, path)
+    return bool(fs.exists(_folder(spark, f"{path}/{FINISHED}")[1]))
 
 
 class Warehouse:
@@ -21,58 +33,67 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _versions(self, name: str) -> list[int]:
+        """Numbers of all versions, finished or not, oldest first."""
+        fs, folder = _folder(self.spark, f"{self.root}/{name}")
+        if not fs.exists(folder):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(folder)]
+        return sorted(int(n[1:]) for n in names if n[:1] == "v" and n[1:].isdigit())
+
+    def _version_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v{version:06d}"
+
+    def _current(self, name: str) -> str | None:
+        """Folder of the newest finished version."""
+        for version in reversed(self._versions(name)):
+            path = self._version_path(name, version)
+            if is_written(self.spark, path):
+                return path
+        return None
+
+    def _next(self, name: str) -> str:
+        return self._version_path(name, max(self._versions(name), default=0) + 1)
 
     def exists(self, name: str) -> bool:
-        """True when the table's folder holds a committed write."""
-        sc = self.spark.sparkContext
-        path = sc._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-        return bool(fs.exists(path)) and any(
-            not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(path))
+        """True when the table has a finished version."""
+        return self._current(name) is not None
 
     def read(self, name: str, merge_schema: bool = False) -> DataFrame:
+        path = self._current(name)
+        if path is None:
+            raise FileNotFoundError(f"no table {name} under {self.root}")
         reader = self.spark.read
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
-        return reader.parquet(self.path(name))
+        return reader.parquet(path)
 
     def read_or_none(self, name: str, merge_schema: bool = False) -> DataFrame | None:
         return self.read(name, merge_schema) if self.exists(name) else None
 
-    def _detached(self, df: DataFrame, reads_target: bool) -> DataFrame:
-        """``df`` cut from the table it reads, by a reliable checkpoint, when it reads it.
+    @staticmethod
+    def _writer(df: DataFrame, partition_by: list[str] | None):
+        """Rows of a partition meet before the write, in few files of even size.
 
-        The caller says whether the frame reads the table it replaces (a
-        merge does, a load from the source does not); the plan is not
-        searched for file paths, which at scale would pull every input
-        file name to the driver.
+        The hint lets adaptive execution split a large partition over tasks.
         """
-        if not reads_target:
-            return df
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
-
-    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-                  reads_target: bool = False) -> None:
-        """Replace the whole table with ``df``."""
-        df = self._detached(df, reads_target)
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str],
-                             reads_target: bool = False) -> None:
-        """Replace only the partitions that ``df`` has rows for."""
-        df = self._detached(df, reads_target)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+            return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        return df.write
+
+    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Replace the whole table with ``df``, which may read the table."""
+        self._writer(df, partition_by).parquet(self._next(name))
+
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Replace only the partitions that ``df`` has rows for; ``df`` must not read them."""
+        current = self._current(name)
+        if current is None:
+            self.overwrite(name, df, partition_by)
+            return
+        (self._writer(df, partition_by).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(current))
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add rows; new columns are allowed and read back with schema merging."""
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self._writer(df, partition_by).mode("append").parquet(self._current(name) or self._next(name))
