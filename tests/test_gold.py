@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tierforge.sources.warehouse import Warehouse
 from tierforge.plans import bronze, gold
 from tierforge.plans.specs import DIMENSIONS, FACTS, SPECS
 
@@ -27,7 +28,7 @@ def test_bronze_snapshot_is_the_source(spark, src, tmp_path):
     assert set(report) == {t for t in TABLES if t not in ("sales_org_tl", "sales_org_tse")}
     for name, row in report.items():
         raw = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
-        landed = spark.read.parquet(f"{root}/{name}")
+        landed = Warehouse(spark, root).read(name)
         assert row.row_count == raw.count()
         assert landed.columns == row.column_names == [c.strip().replace(" ", "_").lower()
                                                       for c in raw.columns]
@@ -50,7 +51,7 @@ def test_sheets_land_as_text(spark, src, tmp_path):
         (raw.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
          .option("ignoreTrailingWhiteSpace", "false").csv(path))
         report = bronze.bronze_ingest_sheets(spark, {name: path}, str(tmp_path / "bronze")).collect()
-        landed = spark.read.parquet(str(tmp_path / "bronze" / name))
+        landed = Warehouse(spark, str(tmp_path / "bronze")).read(name)
         assert report[0].row_count == raw.count()
         assert all(t == "string" for _, t in landed.dtypes)
         assert normalized(tuple(r) for r in landed.collect()) == normalized(
@@ -127,7 +128,7 @@ def test_daily_replay_builds_history(spark, sf001, tmp_path):
     counts = {r.table_name: r["count"] for r in log.groupBy("table_name").count().collect()}
     assert counts == {t: runs for t in TABLES}
     assert log.where(F.col("status") != "Completed").count() == 0
-    versions = spark.read.parquet(str(tmp_path / "replay" / "warehouse" / "customer_master"))
+    versions = Warehouse(spark, str(tmp_path / "replay" / "warehouse")).read("customer_master")
     open_rows = versions.where(F.year("end_date") == 9999).groupBy("customercode").count()
     assert open_rows.where(F.col("count") != 1).count() == 0
 
