@@ -104,10 +104,12 @@ def fact_plan(spark: SparkSession, src_dir: str,
     return key_fact(rows, dims, PLAN_LOOKUPS, run_ts)
 
 
-def _fact_sql(fact: str, lookups, extra_cols: str) -> str:
+def fact_sql(fact: str, lookups, extra_cols: str, source: str | None = None,
+             created: str | None = None) -> str:
+    """DuckDB SQL of a keyed fact; ``source`` replaces its raw table, ``created`` its load time."""
     from ..functions import sqltext as q
     from .silver import _silver_sql
-    conformed = conformed_select_sql(fact)
+    conformed = conformed_select_sql(fact, source)
     ctes = [f"f AS ({conformed})"]
     joins, keys = [], []
     for i, (dim, pairs, key) in enumerate(lookups):
@@ -118,13 +120,13 @@ def _fact_sql(fact: str, lookups, extra_cols: str) -> str:
         joins.append(f"LEFT JOIN d{i} ON {cond}")
         keys.append(f"d{i}.{key}")
     return (f"WITH {', '.join(ctes)} SELECT {', '.join(keys)}, {extra_cols}, "
-            f"{q.RUN_TS_SQL} AS created_timestamp FROM f {' '.join(joins)}")
+            f"{created or q.RUN_TS_SQL} AS created_timestamp FROM f {' '.join(joins)}")
 
 
-FACT_ACTUALS_SQL = _fact_sql(
-    "primary_sales_actuals", ACTUALS_LOOKUPS,
+ACTUALS_COLUMNS_SQL = (
     "f.invoiceno, f.statecode, f.countrycode, f.companycode, f.customercode, f.skucode, "
     "f.plantcode, f.distributionchannel, f.division, f.volumeactualcase, f.transactiondate, "
     "f.extracted_at")
-FACT_PLAN_SQL = _fact_sql(
+FACT_ACTUALS_SQL = fact_sql("primary_sales_actuals", ACTUALS_LOOKUPS, ACTUALS_COLUMNS_SQL)
+FACT_PLAN_SQL = fact_sql(
     "primary_sales_plan_aop", PLAN_LOOKUPS, "f.statecode, f.skucode, f.brandcode, f.month, f.extracted_at")

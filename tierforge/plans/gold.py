@@ -21,6 +21,7 @@ running again (see :func:`resume_run`).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -34,13 +35,14 @@ from ..operators import merge as M
 from ..operators.conform import conform
 from ..operators.control import CONTROL_LOG, batch_control_rows, logged_load
 from ..operators.keys import assign_keys, max_key
+from ..operators.lookup import size_checked_broadcast
 from ..session import scratch_path
 from ..sources.extracts import keep_greatest_per_key, with_extract_date, with_load_time
 from ..sources.readers import read_source
 from ..sources.warehouse import Warehouse
 from .facts import ACTUALS_LOOKUPS, PLAN_LOOKUPS, conform_actuals, conform_plan, key_fact
 from .silver import conform_dimension, silver_dimension
-from .specs import ALL_SOURCES, DIMENSIONS, FACTS, SPECS
+from .specs import ALL_SOURCES, DIMENSIONS, FACTS, SPECS, conformed_select_sql
 
 PLAN = "primary_sales_plan_aop"
 ACTUALS = "primary_sales_actuals"
@@ -302,6 +304,38 @@ def gold_warehouse_tables(spark: SparkSession, src_dir: str) -> DataFrame:
     return warehouse_tables(run)
 
 
+def sales_by_country(spark: SparkSession, database: str) -> DataFrame:
+    """Lines and cases per country, sales organisation and category, from tables read by name.
+
+    The fact is summed per combination of keys before it meets the dimensions.
+    """
+    names = {"geography_master": "countryname", "company_master": "salesorgname",
+             "product_master": "category"}
+    sales = spark.table(f"`{database}`.{ACTUALS}").groupBy(*[SPECS[d].key for d in names]).agg(
+        F.count("*").alias("lines"), F.sum("volumeactualcase").alias("cases"))
+    for dimension, name in names.items():
+        rows, key = spark.table(f"`{database}`.{dimension}"), SPECS[dimension].key
+        # Repeated rows of a business key share its surrogate key; the smallest one names it.
+        first = F.min(F.struct(*[c for c in rows.columns if c != key]))
+        sales = sales.join(size_checked_broadcast(rows.groupBy(key).agg(first[name].alias(name))), key, "left")
+    return sales.groupBy(*names.values()).agg(
+        F.sum("lines").alias("lines"), F.sum("cases").cast("bigint").alias("cases"))
+
+
+def gold_catalog_sales_report(spark: SparkSession, src_dir: str, database: str | None = None,
+                              warehouse_root: str | None = None) -> DataFrame:
+    """Run the gold job, name its tables in a database and report sales from there.
+
+    Without a name the database gets a new one.
+    """
+    run = GoldRun(spark, warehouse_root or scratch_path(spark, "warehouse"),
+                  source_reader(spark, src_dir))
+    run.run()
+    database = database or f"gold_{uuid.uuid4().hex[:12]}"
+    run.wh.publish(database, DIMENSIONS + FACTS)
+    return sales_by_country(spark, database)
+
+
 def control_log_run(spark: SparkSession, src_dir: str) -> DataFrame:
     """The control log of a first full gold run into an empty warehouse."""
     return gold_warehouse_run(spark, src_dir, scratch_path(spark, "warehouse"))
@@ -392,3 +426,19 @@ def warehouse_daily_replay(spark: SparkSession, src_dir: str,
         run_ts = dt.datetime.combine(day, dt.time(23, 59, 59), dt.timezone.utc)
         GoldRun(spark, wh_root, bronze.read, run_ts, every_arrival=True).run()
     return Warehouse(spark, wh_root).read(CONTROL_LOG)
+
+
+# Reference SQL: the same result in DuckDB over the raw tables.
+GOLD_CATALOG_SALES_REPORT_SQL = f"""
+WITH f AS ({conformed_select_sql(ACTUALS)}),
+g AS (SELECT * FROM ({conformed_select_sql('geography_master')}) QUALIFY row_number() OVER (
+  PARTITION BY statecode, countrycode ORDER BY statename, countryname, zone) = 1),
+c AS (SELECT * FROM ({conformed_select_sql('company_master')}) QUALIFY row_number() OVER (
+  PARTITION BY companycode ORDER BY salesorgcode DESC, salesorgname DESC) = 1),
+p AS (SELECT * FROM ({conformed_select_sql('product_master')}) QUALIFY row_number() OVER (
+  PARTITION BY skucode ORDER BY skuname DESC, brandcode DESC, caseconfig DESC, conversionfactor DESC,
+  reportingsegment DESC, category DESC) = 1)
+SELECT countryname, salesorgname, category, count(*) AS lines, sum(volumeactualcase)::BIGINT AS cases
+FROM f LEFT JOIN g USING (statecode, countrycode) LEFT JOIN c USING (companycode)
+LEFT JOIN p USING (skucode) GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ stored table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ from .specs import SPECS
 DEFAULT_AS_OF = dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc)
 # The stored log of values replaced by type 1 merges.
 CHANGE_EVENTS = "change_events"
+# Dated extracts of the small dimensions that merge by type 1.
+SMALL_MASTERS = {"company_master": "company_extracts", "plant_master": "plant_extracts",
+                 "competitor_product_master": "competitor_product_extracts"}
 
 
 def appearances(raw: DataFrame, name: str) -> DataFrame:
@@ -66,6 +70,18 @@ def _per_extract_counts(app: DataFrame, business_key: list[str]) -> DataFrame:
         "load_ts", F.coalesce("records_processed", F.lit(0)).alias("records_processed"))
 
 
+def _replay_type1(spark: SparkSession, raw: DataFrame, name: str, root: str) -> DataFrame:
+    """Store a dimension after type 1 merges of all its extracts, with events and control rows."""
+    app = appearances(raw, name).cache()
+    bk, tracked, key = _spec_args(name)
+    result = H.scd1_history(app, bk, tracked, key)
+    Warehouse(spark, root).append(
+        CHANGE_EVENTS, H.scd1_change_events(app, bk, tracked, result, key, name))
+    stored = _store(spark, name, result, _per_extract_counts(app, bk), root)
+    app.unpersist()
+    return stored
+
+
 def scd1_product_master(spark: SparkSession, src_dir: str,
                         warehouse_root: str | None = None) -> DataFrame:
     """Product dimension after type 1 merges of every extract in order.
@@ -73,13 +89,30 @@ def scd1_product_master(spark: SparkSession, src_dir: str,
     Stores the dimension, one control row per extract and the change-event
     log, then returns the stored dimension.
     """
-    app = table_appearances(spark, src_dir, "product_master").cache()
-    bk, tracked, key = _spec_args("product_master")
-    result = H.scd1_history(app, bk, tracked, key)
+    return _replay_type1(spark, read_source(spark, src_dir, "product_master"), "product_master",
+                         warehouse_root or scratch_path(spark, "warehouse"))
+
+
+def scd1_company_plant_competitor(spark: SparkSession, src_dir: str,
+                                  warehouse_root: str | None = None) -> DataFrame:
+    """Companies, plants and rival products after type 1 merges of every extract in order.
+
+    Each table is stored as :func:`scd1_product_master` stores its own; the
+    result holds the rows of all three, with NULL in columns a table lacks.
+    """
     root = warehouse_root or scratch_path(spark, "warehouse")
-    events = H.scd1_change_events(app, bk, tracked, result, key, "product_master")
-    Warehouse(spark, root).append(CHANGE_EVENTS, events)
-    return _store(spark, "product_master", result, _per_extract_counts(app, bk), root)
+    parts = []
+    for name, source in SMALL_MASTERS.items():
+        bk, _, key = _spec_args(name)
+        stored = _replay_type1(spark, read_source(spark, src_dir, source), name, root)
+        parts.append(stored.withColumns({
+            "table_name": F.lit(name), "business_key": F.col(bk[0]).cast("string"),
+            "surrogate_key": F.col(key)}))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select("table_name", "business_key", "surrogate_key", "companycode", "salesorgcode",
+                       "salesorgname", "plantcode", "plantname", "statecode", "skucode",
+                       "competitorname", "brandname", "reportingsegment", "productsegment",
+                       "extracted_at", "created_at", "created_by", "updated_at")
 
 
 def change_events_product_master(spark: SparkSession, src_dir: str,

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.audit import DEFAULT_ACTOR, DEFAULT_RUN_TS
-from ..functions.casts import month_start
+from ..functions.casts import month_start, utc_date
+from ..functions.sqltext import utc_date_sql
 from ..functions.defaults import UNKNOWN_DATE
 from ..operators import loads as L
 from ..operators.control import CONTROL_LOG, batch_control_rows, completed_row, control_rows, now
@@ -23,8 +24,9 @@ from ..session import scratch_path
 from ..sources.extracts import with_extract_date, with_load_time
 from ..sources.readers import read_source
 from ..sources.warehouse import Warehouse
-from .facts import (ACTUALS_LOOKUPS, PLAN_LOOKUPS, conform_actuals, conform_plan, fact_plan,
-                    key_fact, silver_dims)
+from .facts import (ACTUALS_COLUMNS_SQL, ACTUALS_LOOKUPS, PLAN_LOOKUPS, conform_actuals,
+                    conform_plan, fact_plan, fact_sql, key_fact, silver_dims)
+from .quality import dedupe_rows
 
 PLAN_TABLE = "primary_sales_plan_aop"
 ACTUALS_TABLE = "primary_sales_actuals"
@@ -125,8 +127,49 @@ def actuals_incremental_load(spark: SparkSession, src_dir: str,
     return wh.read(ACTUALS_TABLE).select(*keyed.columns)
 
 
+def actuals_complete_load(spark: SparkSession, src_dir: str,
+                          warehouse_root: str | None = None) -> DataFrame:
+    """The actuals fact with every distinct line once, however late or undated.
+
+    A line is known by a digest of its raw values, stored beside it; lines that
+    the stored fact holds are not loaded again. So a load that stopped, or a
+    batch that comes again or in parts, neither loses nor doubles a line. Each
+    batch with new lines gets one control-log row, taken from the stored fact.
+    """
+    wh = _warehouse(spark, warehouse_root)
+    raw = read_source(spark, src_dir, ACTUALS_TABLE)
+    lines = dedupe_rows(raw).drop("copies")
+    content = F.struct(*[c for c in lines.columns if c != "extracted_at"])
+    lines = lines.withColumn("line_id", F.md5(F.to_json(content, {"ignoreNullFields": "true"})))
+    if (stored := wh.read_or_none(ACTUALS_TABLE)) is not None:
+        lines = lines.join(stored.select("line_id"), "line_id", "left_anti").select(*lines.columns)
+    times = with_extract_date(raw).groupBy("extract_date").agg(F.max("extracted_at").alias("__load"))
+    rows = conform_actuals(lines)
+    stamped = rows.join(F.broadcast(times), utc_date("extracted_at") == F.col("extract_date"), "left")
+    dims = silver_dims(spark, src_dir, [d for d, _, _ in ACTUALS_LOOKUPS])
+    keyed = key_fact(stamped.drop("extract_date"), dims, ACTUALS_LOOKUPS, F.col("__load")).drop("__load")
+    wh.append(ACTUALS_TABLE, keyed.withColumn(ACTUALS_PARTITION, month_start("transactiondate")),
+              [ACTUALS_PARTITION])
+    stored = wh.read(ACTUALS_TABLE)
+    batches = stored.groupBy(F.col("created_timestamp").alias("load_ts")).agg(
+        F.count("*").alias("records_processed"))
+    if (log := wh.read_or_none(CONTROL_LOG)) is not None:
+        logged = log.where(F.col("table_name") == ACTUALS_TABLE).select(F.col("load_start_datetime").alias("load_ts"))
+        batches = batches.join(logged, "load_ts", "left_anti")
+    wh.append(CONTROL_LOG, batch_control_rows(batches, ACTUALS_TABLE))
+    return stored.select(*[c for c in keyed.columns if c != "line_id"])
+
+
 def late_rows_report(spark: SparkSession, src_dir: str) -> DataFrame:
     """Per daily batch: rows appended and rows skipped as late or undated."""
     _, report = L.replay_incremental(actuals_batches(spark, src_dir), "transactiondate")
     return report.select(F.col("extract_date").alias("batch_date"), "batch_rows", "appended",
                          "skipped_late", "skipped_unknown", "mark_before")
+
+
+# Reference SQL: the same result in DuckDB over the raw tables.
+ACTUALS_COMPLETE_LOAD_SQL = fact_sql(
+    ACTUALS_TABLE, ACTUALS_LOOKUPS, ACTUALS_COLUMNS_SQL,
+    source=f"(SELECT * EXCLUDE extracted_at, min(extracted_at) AS extracted_at FROM {ACTUALS_TABLE} GROUP BY ALL)",
+    created=f"(SELECT max(a.extracted_at) FROM {ACTUALS_TABLE} a "
+            f"WHERE {utc_date_sql('a.extracted_at')} = {utc_date_sql('f.extracted_at')})")

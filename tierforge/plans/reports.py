@@ -130,6 +130,40 @@ def plan_vs_actual_monthly(spark: SparkSession, src_dir: str) -> DataFrame:
         (F.col("a.actual_cases").cast(QTY_DECIMAL) - F.col("p.plan_cases")).cast("double").alias("gap"))
 
 
+def ytd_sales_scorecard(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Year-to-date cases per state and brand against the plan and the year before.
+
+    Fiscal years start in April. Lines and plan rows are summed to the month
+    first; only those few rows are then spread over the periods that include
+    them, in their own year and, for shipped cases, in the next one.
+    """
+    brands = size_checked_broadcast(product_brands(spark, src_dir))
+
+    def by_month(rows: DataFrame, day: str, actual: Column, plan: Column) -> DataFrame:
+        fiscal = F.add_months(day, -3)
+        return rows.join(brands, F.col("sku") == F.col("__sku"), "left").groupBy(
+            F.year(fiscal).alias("year"), F.month(fiscal).alias("month_no"), "statecode",
+            F.coalesce("brandcode", F.lit("UNK")).alias("brandcode")).agg(
+            F.sum(actual).alias("actual"), F.sum(plan).alias("plan"))
+
+    months = by_month(shipped_lines(spark, src_dir), "txn_date", F.col("volume"),
+                      F.lit(None).cast(QTY_DECIMAL)).unionByName(
+        by_month(latest_plan_by_month(spark, src_dir), "month", F.lit(None).cast("int"), F.col("qty")))
+    spread = (months.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+              .withColumn("period", F.explode(F.sequence(F.lit(1), F.lit(12)))))
+    own, included = F.col("later") == 0, F.col("month_no") <= F.col("period")
+
+    def to_date(which: Column, value: str) -> Column:
+        return F.coalesce(F.sum(F.when(which & included, F.col(value))), F.lit(0))
+
+    return spread.groupBy((F.col("year") + F.col("later")).alias("fiscal_year"), "period",
+                          "statecode", "brandcode").agg(
+        to_date(own, "actual").cast("bigint").alias("actual_ytd"),
+        to_date(own, "plan").cast("double").alias("plan_ytd"),
+        to_date(~own, "actual").cast("bigint").alias("prior_year_ytd"),
+        F.max(own).alias("__counted")).where("__counted").drop("__counted")
+
+
 def activation_periods(spark: SparkSession, src_dir: str) -> DataFrame:
     """Distinct (activation, outlet, from, to) periods with a real start.
 
@@ -306,23 +340,14 @@ shipped AS (
          {q.lenient_int_sql('VolumeActualCase')} AS volume, {q.lenient_int_sql('SKUCode')} AS sku
   FROM lines)"""
 
-MONTHLY_VOLUME_BY_STATE_BRAND_SQL = f"""
-WITH {_LINES_SQL},
-product AS ({conformed_select_sql('product_master')}),
+_BRANDS_SQL = f"""product AS ({conformed_select_sql('product_master')}),
 brands AS (
   SELECT skucode, brandcode FROM (
     SELECT skucode, brandcode, row_number() OVER (PARTITION BY skucode ORDER BY skuname, brandcode,
            caseconfig, conversionfactor, reportingsegment, category, extracted_at) AS rn
-    FROM product) AS r WHERE rn = 1)
-SELECT date_trunc('month', txn_date)::DATE AS month, statecode, countrycode,
-       coalesce(b.brandcode, 'UNK') AS brandcode, sum(volume)::BIGINT AS cases, count(*) AS lines
-FROM shipped s LEFT JOIN brands b ON s.sku = b.skucode
-GROUP BY ALL
-"""
+    FROM product) AS r WHERE rn = 1)"""
 
-PLAN_VS_ACTUAL_MONTHLY_SQL = f"""
-WITH {_LINES_SQL},
-plan_rows AS (
+_PLAN_SQL = f"""plan_rows AS (
   SELECT StateCode AS statecode, {q.month_label_sql('Month')} AS month,
          CAST(timezone('UTC', extracted_at) AS DATE) AS issue_date,
          {q.lenient_int_sql('SKUCode')} AS sku,
@@ -331,7 +356,20 @@ plan_rows AS (
   FROM primary_sales_plan_aop),
 plan_latest AS (
   SELECT * FROM plan_rows p WHERE month IS NOT NULL
-    AND issue_date = (SELECT max(issue_date) FROM plan_rows r WHERE r.month = p.month)),
+    AND issue_date = (SELECT max(issue_date) FROM plan_rows r WHERE r.month = p.month))"""
+
+MONTHLY_VOLUME_BY_STATE_BRAND_SQL = f"""
+WITH {_LINES_SQL},
+{_BRANDS_SQL}
+SELECT date_trunc('month', txn_date)::DATE AS month, statecode, countrycode,
+       coalesce(b.brandcode, 'UNK') AS brandcode, sum(volume)::BIGINT AS cases, count(*) AS lines
+FROM shipped s LEFT JOIN brands b ON s.sku = b.skucode
+GROUP BY ALL
+"""
+
+PLAN_VS_ACTUAL_MONTHLY_SQL = f"""
+WITH {_LINES_SQL},
+{_PLAN_SQL},
 plan AS (SELECT month, statecode, sku, sum(qty) AS plan_cases FROM plan_latest GROUP BY ALL),
 actual AS (
   SELECT date_trunc('month', txn_date)::DATE AS month, statecode, sku,
@@ -344,6 +382,27 @@ FROM plan p FULL OUTER JOIN actual a
   ON p.month = a.month AND p.statecode = a.statecode AND p.sku IS NOT DISTINCT FROM a.sku
 """
 
+YTD_SALES_SCORECARD_SQL = f"""
+WITH {_LINES_SQL},
+{_BRANDS_SQL},
+{_PLAN_SQL},
+counted AS (
+  SELECT txn_date AS day, statecode, sku, volume AS actual, NULL::DECIMAL(38,12) AS plan FROM shipped
+  UNION ALL SELECT month, statecode, sku, NULL, qty FROM plan_latest),
+monthly AS (
+  SELECT year(day - INTERVAL 3 MONTH)::INTEGER AS fy, month(day - INTERVAL 3 MONTH) AS m, statecode,
+         coalesce(b.brandcode, 'UNK') AS brandcode, sum(actual) AS actual, sum(plan) AS plan
+  FROM counted c LEFT JOIN brands b ON c.sku = b.skucode GROUP BY ALL)
+SELECT k.fy AS fiscal_year, p.period::INTEGER AS period, k.statecode, k.brandcode,
+       coalesce(sum(actual) FILTER (m.fy = k.fy), 0)::BIGINT AS actual_ytd,
+       coalesce(sum(plan) FILTER (m.fy = k.fy), 0)::DOUBLE AS plan_ytd,
+       coalesce(sum(actual) FILTER (m.fy = k.fy - 1), 0)::BIGINT AS prior_year_ytd
+FROM (SELECT DISTINCT fy, statecode, brandcode FROM monthly) k CROSS JOIN range(1, 13) p(period)
+LEFT JOIN monthly m ON m.statecode IS NOT DISTINCT FROM k.statecode AND m.brandcode = k.brandcode
+ AND m.fy BETWEEN k.fy - 1 AND k.fy AND m.m <= p.period
+GROUP BY ALL
+"""
+
 _PERIODS_SQL = f"""
 periods AS (
   SELECT DISTINCT activationcode, outletcode, effectivefrom AS f, effectiveto AS t

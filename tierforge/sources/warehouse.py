@@ -97,3 +97,15 @@ class Warehouse:
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add rows; new columns are allowed and read back with schema merging."""
         self._writer(df, partition_by).mode("append").parquet(self._current(name) or self._next(name))
+
+    def publish(self, database: str, names: list[str]) -> None:
+        """Make stored tables readable as ``database.name``.
+
+        Each name is a view of the version that is current now, so new rows and
+        partitions show at once. Publish again after a table was replaced; until
+        then its readers see the version before.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_{database}'")
+        for name in names:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS "
+                           f"SELECT * FROM parquet.`{self._current(name)}`")
