@@ -41,7 +41,7 @@ LANGUAGES = 7
 SMOOTHING = 0.1
 # Weight of the vocabulary's own scores against the counts of pieces.
 PRIOR_PIECES = 1000.0
-# Words and steps of the first, local part of the training.
+# Words, about, and steps of the first, local part of the training.
 WARM_UP_WORDS, WARM_UP_STEPS = 20_000, 5
 # Characters of words spelled at once; one longer word is spelled by itself.
 SPELLED_CHARACTERS = 1 << 17
@@ -260,8 +260,8 @@ def _expected_pieces(lattice: Broadcast, languages: int) -> Callable[[Iterator[p
     return expect
 
 
-def train_lattice(words: DataFrame, languages: int, vocabulary: Vocabulary) -> Lattice:
-    """Fit the pieces' probabilities in each language to the different words of ``words``.
+def train_lattice(words: DataFrame, kinds: int, languages: int, vocabulary: Vocabulary) -> Lattice:
+    """Fit the pieces' probabilities in each language to the ``kinds`` different words of ``words``.
 
     New words resemble rare ones, so each different word counts once per language.
     Expectation maximisation starts on a bounded sample of words; the last step,
@@ -270,7 +270,9 @@ def train_lattice(words: DataFrame, languages: int, vocabulary: Vocabulary) -> L
     context = words.sparkSession.sparkContext
     used = np.zeros((len(vocabulary.pieces), languages))
     lattice = vocabulary.lattice(used)
-    sample = words.orderBy("key").limit(WARM_UP_WORDS).toArrow()
+    # Keys are hashes, so a range of them is a random sample, the same on every run.
+    highest = -(1 << 63) + int(((1 << 64) - 1) * min(1.0, WARM_UP_WORDS / max(1, kinds)))
+    sample = words.where(F.col("key") <= min(highest, (1 << 63) - 1)).toArrow()
     for _ in range(WARM_UP_STEPS):
         lattice = vocabulary.lattice(lattice.expected_uses(
             _texts(sample.column("word")), _matrix(sample, "uses", languages) > 0))
@@ -419,7 +421,8 @@ def score_texts(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     model = WordModel(by_language[0] + ends, by_language[1] + (ends > 0), by_language[2])
     tokens, kinds = int(model.tokens.sum()), int(in_words[0]) + int(ends.sum() > 0)
 
-    lattice = context.broadcast(train_lattice(counted.where(all_uses > 0), languages, Vocabulary(vocabulary)))
+    lattice = context.broadcast(train_lattice(
+        counted.where(all_uses > 0), int(in_words[0]), languages, Vocabulary(vocabulary)))
     words = _stored(counted.mapInArrow(_score_words(lattice, model), (
         f"key long, uses long, {', '.join(f'{c} double' for c in scores)}")), "word-scores")
 
