@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,13 @@ def _snapshot(run):
     return out
 
 
+def test_appends_at_the_same_time_keep_all_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda i: wh.append("log", spark.range(i * 10, i * 10 + 10)), range(12)))
+    assert sorted(r.id for r in wh.read("log").collect()) == list(range(120))
+
+
 def test_second_run_changes_nothing(spark, sf001, tmp_path):
     run = gold.GoldRun(spark, str(tmp_path / "wh"), gold.source_reader(spark, sf001))
     run.run()

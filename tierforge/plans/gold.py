@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,7 @@ from ..operators.lookup import size_checked_broadcast
 from ..session import scratch_path
 from ..sources.extracts import keep_greatest_per_key, with_extract_date, with_load_time
 from ..sources.readers import read_source
-from ..sources.warehouse import Warehouse
+from ..sources.warehouse import TABLES_AT_ONCE, Warehouse
 from .facts import ACTUALS_LOOKUPS, PLAN_LOOKUPS, conform_actuals, conform_plan, key_fact
 from .silver import conform_dimension, silver_dimension
 from .specs import ALL_SOURCES, DIMENSIONS, FACTS, SPECS, conformed_select_sql
@@ -202,14 +203,22 @@ class GoldRun:
 
     def run(self, tables: list[str] | None = None,
             before_load: Callable[[str], None] | None = None) -> None:
-        """Load the tables (default: all), dimensions before facts, logging each load."""
-        order = [t for t in DIMENSIONS + FACTS if tables is None or t in tables]
-        for name in order:
-            def step(name=name) -> int:
+        """Load the tables (default: all), dimensions before facts, logging each load.
+
+        Dimensions are loaded several at a time, then the facts. When a load fails,
+        those begun with it are finished, no fact follows a failed dimension, and
+        the error is raised.
+        """
+        def load(name: str) -> int:
+            def step() -> int:
                 if before_load is not None:
                     before_load(name)
                 return self.load(name)
-            logged_load(self.wh, name, step, self.actor)
+            return logged_load(self.wh, name, step, self.actor)
+
+        for group in (DIMENSIONS, FACTS):
+            with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+                list(pool.map(load, [t for t in group if tables is None or t in tables]))
 
     def log(self, since: dt.datetime | None = None) -> DataFrame:
         log = self.wh.read(CONTROL_LOG)

@@ -9,9 +9,14 @@ replaced partitions go into the current version.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 FINISHED = "_SUCCESS"
+# Tables that a job loads or lands at the same time.
+TABLES_AT_ONCE = 5
 
 
 def _folder(spark: SparkSession, path: str):
@@ -32,6 +37,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Loads that run at the same time share the logs; a folder takes one append at a time.
+        self._appending: defaultdict[str, Lock] = defaultdict(Lock)
 
     def _versions(self, name: str) -> list[int]:
         """Numbers of all versions, finished or not, oldest first."""
@@ -96,7 +103,8 @@ class Warehouse:
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add rows; new columns are allowed and read back with schema merging."""
-        self._writer(df, partition_by).mode("append").parquet(self._current(name) or self._next(name))
+        with self._appending[name]:
+            self._writer(df, partition_by).mode("append").parquet(self._current(name) or self._next(name))
 
     def publish(self, database: str, names: list[str]) -> None:
         """Make stored tables readable as ``database.name``.
