@@ -29,10 +29,8 @@ ACTUALS = "primary_sales_actuals"
 PLAN = "primary_sales_plan_aop"
 # Tables whose columns get the cheap distinct estimate.
 LARGE_TABLES = [ACTUALS, PLAN, "outlet_master"]
-# Relative standard deviation of the distinct estimates (about 1%).
-DISTINCT_RSD = 0.01
-# Below this estimate a column's distinct values are counted exactly.
-EXACT_BELOW = 200
+# Power of two of a distinct sketch's size; estimates are off by about 1%.
+SKETCH_LOG2_SIZE = 14
 # Share of a table's rows from which a value counts as hot.
 HOT_SHARE_PERCENT = 1
 
@@ -123,7 +121,7 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
         F.sum("n").alias("rows"),
         F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(text & (value == F.lit(NULL_TEXT)), F.col("n")).otherwise(0)).alias("null_text"),
-        F.sum(F.when(text & value.rlike("^ *$"), F.col("n")).otherwise(0)).alias("blank"),
+        F.sum(F.when(text & value.rlike(r"^ *\z"), F.col("n")).otherwise(0)).alias("blank"),
         F.count(value).alias("distinct_values"))
     return counted.select(F.lit(table_name).alias("table_name"), "column_name",
                           *[F.col(c).cast("bigint").alias(c)
@@ -148,30 +146,22 @@ APPROX_SCHEMA = T.StructType([
 ])
 
 
-def approx_profile_rows(df: DataFrame, table_name: str, rsd: float = DISTINCT_RSD,
-                        exact_below: int = EXACT_BELOW) -> list[tuple]:
+def approx_profile_rows(df: DataFrame, table_name: str) -> list[tuple]:
     """Per raw column: exact rows and NULLs, estimated distinct values.
 
     The table is melted to (column, value) cells and grouped by column, so
-    each task keeps one small HyperLogLog sketch per column and merges it in
-    the shuffle; one row per column comes back. Columns whose estimate is
-    small then get an exact count from a second pass over just those
-    columns, whose per-task hash tables stay tiny.
+    each task keeps one small sketch per column and merges it in the shuffle;
+    one row per column comes back. A sketch of few values holds them all, so
+    small counts are exact.
     """
-    sketch = melt(df).groupBy("column_name").agg(
+    # Sketches skip empty text; the sign in front makes it a value like others.
+    distinct = F.hll_sketch_agg(F.concat(F.lit("="), F.col("value").cast("string")), SKETCH_LOG2_SIZE)
+    found = {r["column_name"]: r for r in melt(df).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         (F.count(F.lit(1)) - F.count("value")).alias("nulls"),
-        F.approx_count_distinct("value", rsd).alias("estimate")).collect()
-    small = [r["column_name"] for r in sketch if r["estimate"] < exact_below]
-    exact: dict[str, int] = {}
-    if small:
-        counted = (melt(df, small).where(F.col("value").isNotNull()).select("column_name", "value")
-                   .distinct().groupBy("column_name").count().collect())
-        exact = {r["column_name"]: int(r["count"]) for r in counted}
-    by_name = {r["column_name"]: r for r in sketch}
-    return [(table_name, c, int(by_name[c]["rows"]), int(by_name[c]["nulls"]),
-             float(exact.get(c, 0) if c in small else by_name[c]["estimate"]))
-            for c in df.columns]
+        F.hll_sketch_estimate(distinct).alias("distinct")).collect()}
+    return [(table_name, c, *((int(found[c]["rows"]), int(found[c]["nulls"]), float(found[c]["distinct"]))
+                              if c in found else (0, 0, 0.0))) for c in df.columns]
 
 
 def approx_column_profile(spark: SparkSession, src_dir: str) -> DataFrame:
