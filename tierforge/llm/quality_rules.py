@@ -3,9 +3,11 @@
 Every text gets a few signals (symbols, capitals, repeated lines, word
 length). Their distribution is sketched per language and source with
 mergeable KLL quantile sketches; a document is rejected when a signal lies
-far outside what is usual for its own group. Groups too small for quantiles
-take the merged sketch of their language, or of the whole table. Fixed rules
-reject only texts that are too short or mostly repetition.
+far outside what is usual for its own group. What is usual is read from the
+lower half of the sketch, which junk does not reach until it is half of the
+group, and a source may not stray far from its language. Groups too small for
+quantiles take the merged sketch of their language, or of the whole table.
+Fixed rules reject only texts that are too short or mostly repetition.
 """
 
 from __future__ import annotations
@@ -24,17 +26,20 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
-# Signal -> (least spread, bound): a value is usual up to the median plus
-# SPREADS times the distance from the median to the 80th percentile, taken as
-# at least the least spread. Values below the bound are never rejected.
+# Signal -> least spread. A value is usual up to the median plus SPREADS times
+# the spread: the distance from the 20th percentile to the median.
 RULES = {
-    "symbol_share": (0.01, 0.04),
-    "capital_share": (0.04, 0.40),
-    "exclaim_share": (0.005, 0.03),
-    "repeated_line_share": (0.05, 0.40),
-    "word_length": (0.6, 10.5),
+    "symbol_share": 0.0025,
+    "capital_share": 0.01,
+    "exclaim_share": 0.0015,
+    "repeated_line_share": 0.02,
+    "word_length": 0.1,
 }
-SPREADS = 5.0
+SPREADS = 20.0
+# A source's cutoff lies at most so many times SPREADS above its language's median.
+SOURCE_SPREADS = 1.5
+# Characters left out of the mean word length: one link makes no text unusual.
+ONE_LONG_WORD = 40
 # Groups with fewer documents use the sketch of their language, then of all.
 MIN_GROUP = 200
 
@@ -104,6 +109,12 @@ def _failed_fixed_rules(signals: str) -> Column:
     return (s.n_words < MIN_WORDS) | (100 * s.n_repeat_words > MAX_REPEATED_PERCENT * s.n_words)
 
 
+def _usual(sketch: Column, least: float, times: float = 1.0) -> Column:
+    """The median plus ``times`` SPREADS of the sketched values."""
+    median, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.2))
+    return median + times * SPREADS * F.greatest(median - low, F.lit(least))
+
+
 def thresholds(measured: DataFrame, signals: str) -> DataFrame:
     """Largest usual value of each signal, one row per language and source.
 
@@ -128,13 +139,10 @@ def thresholds(measured: DataFrame, signals: str) -> DataFrame:
     g, lang, all_ = groups.alias("g"), by_lang.alias("l"), whole.alias("a")
     chosen = (g.join(lang, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(all_)))
     out = [F.col("g.lang").alias("lang"), F.col("g.source").alias("source")]
-    for name, (spread, bound) in RULES.items():
-        sketch = (F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{name}"))
-                  .when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{name}"))
-                  .otherwise(F.col(f"a.{name}")))
-        median, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.8))
-        usual = median + SPREADS * F.greatest(high - median, F.lit(spread))
-        out.append(F.greatest(usual, F.lit(bound)).alias(name))
+    for name, least in RULES.items():
+        wide = F.when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{name}")).otherwise(F.col(f"a.{name}"))
+        own = F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{name}")).otherwise(wide)
+        out.append(F.least(_usual(own, least), _usual(wide, least, SOURCE_SPREADS)).alias(name))
     at = scratch_path(spark, "quality-thresholds")
     chosen.select(*out).write.parquet(at)
     return spark.read.parquet(at)
@@ -145,6 +153,7 @@ def _judged(measured: DataFrame, signals: str, verdict: str) -> DataFrame:
     limits = size_checked_broadcast(thresholds(measured, signals).select(
         F.struct("lang", "source").alias("__group"), F.struct(*RULES).alias("__limits")))
     values = _values(signals)
+    values["word_length"] -= ONE_LONG_WORD / F.greatest(F.col(signals).n_words, F.lit(1))
     unusual = F.lit(False)
     for name in RULES:
         unusual = unusual | F.coalesce(values[name] > F.col(f"__limits.{name}"), F.lit(False))
