@@ -34,16 +34,29 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key reaches to its END line. Without one it ends with the last line of
+# base64: long ones, then perhaps a short one. Line ends may be written as \n.
+_GAP = r"""(?:[\s>#*"',+]|\\[nr])"""
+_PRIVATE_KEY = (r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----"
+                r"(?:(?:[^-]++|-(?!----))*+-----END \1-----"
+                rf"|(?:{_GAP}*+(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+)*+"
+                rf"(?:{_GAP}*+[A-Za-z0-9+/=]{{16,}}+)++"
+                rf"(?:{_GAP}++[A-Za-z0-9+/=]++(?=\s*+(?:$|[\"'\\]|-----END)|\x20*+[\r\n]))?+|)")
+# Names in which more follows the telling word, as in secret_access_key, and other keys.
+_LONG_NAME = (r"(?:(?i:password|passwd|secret|token|api_?key)(?:[_.-]|[A-Z]|key)[A-Za-z0-9_.-]{0,60}"
+              r"|(?i:access|account|api|auth|encryption|master|private|signing)[_.-]?(?i:key)[A-Za-z0-9_.-]{0,60})")
+
 # Names given to values that look secret, and the public formats of common credentials.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                    r"([A-Za-z0-9+/_.=-]+)", group=2, least=12),
     Rule("access", "AKIA[A-Z0-9]+", least=18),
     Rule("hex", "[0-9a-f]{16,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY, version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("code_host", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("long_name", _LONG_NAME + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", group=1, least=12),
 )
 BASE_KINDS = ("assign", "access", "hex")
 MASK = "[secret]"
@@ -104,8 +117,12 @@ def scan_new(documents: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = R
 
 def findings_of(ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(blob, findings) of the blobs in which the current version of some rule found something."""
+    current = F.array(*[F.lit(r.name) for r in rules])
+    # Rows of an older version of a rule stay in the ledger; what it found no longer holds.
+    kinds = F.transform(F.array_intersect("rules", current), lambda name: F.substring_index(name, "@", 1))
     return (ledger.where(F.size("findings") > 0)
-            .where(F.arrays_overlap("rules", F.array(*[F.lit(r.name) for r in rules])))
+            .withColumn("findings", F.filter("findings", lambda f: F.array_contains(kinds, f.kind)))
+            .where(F.size("findings") > 0)
             .groupBy("blob").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("findings"))))
                                  .alias("findings")))
 
