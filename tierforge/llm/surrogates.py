@@ -21,12 +21,44 @@ from tierforge.session import scratch_path
 
 # Common given names by script and gender; found only before a capitalised surname.
 GIVEN_NAMES = {
-    ("latin", "f"): ("Emily", "Jessica", "Jennifer", "Elizabeth", "Margaret", "Sophie", "Charlotte", "Isabelle",
-                     "Katharina", "Susanne", "Carmen", "Lucía"),
-    ("latin", "m"): ("Michael", "William", "Richard", "Christopher", "Matthew", "Philippe", "François", "Nicolas",
-                     "Wolfgang", "Stefan", "Javier", "Alejandro"),
-    ("cyrillic", "f"): ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна"),
-    ("cyrillic", "m"): ("Иван", "Сергей", "Дмитрий", "Алексей", "Николай", "Владимир"),
+    ("latin", "f"): tuple("""
+        Emily Jessica Jennifer Elizabeth Margaret Sophie Charlotte Isabelle Katharina Susanne Carmen Lucía Mary
+        Patricia Linda Barbara Susan Sarah Karen Lisa Nancy Betty Sandra Ashley Kimberly Donna Michelle Carol
+        Amanda Melissa Deborah Stephanie Rebecca Sharon Laura Cynthia Dorothy Amy Kathleen Angela Shirley Emma
+        Brenda Pamela Nicole Anna Samantha Katherine Christine Debra Rachel Carolyn Janet Maria Olivia Heather
+        Helen Catherine Diane Julie Victoria Joyce Lauren Kelly Christina Ruth Joan Virginia Judith Evelyn Hannah
+        Andrea Megan Cheryl Jacqueline Madison Teresa Abigail Sophia Martha Sara Gloria Janice Kathryn Ann
+        Isabella Judy Julia Amber Alice Denise Danielle Marilyn Beverly Theresa Diana Natalie Brittany Marie Kayla
+        Alexis Lori Jane Anne Claire Camille Élodie Chloé Léa Manon Juliette Hélène Nathalie Sylvie Valérie
+        Sandrine Céline Aurélie Françoise Monique Brigitte Ursula Petra Sabine Monika Renate Ingrid Heike Anja
+        Claudia Birgit Gisela Helga Greta Lena Leonie Johanna Ana Isabel Pilar Dolores Rosa Elena Marta Paula
+        Cristina Beatriz Raquel Rocío Inés Sofía Valentina Camila Gabriela Daniela Fernanda Giulia Chiara
+        Francesca Fatima Aisha Layla Priya Ananya Mei Yuki Sakura Ingeborg Astrid Freya Agnieszka Katarzyna Zofia
+        Lucy Ellen Nora Eleanor Zoe Fiona Louise Molly
+        """.split()),
+    ("latin", "m"): tuple("""
+        Michael William Richard Christopher Matthew Philippe François Nicolas Wolfgang Stefan Javier Alejandro
+        James Robert John David Joseph Thomas Charles Daniel Anthony Mark Donald Steven Andrew Paul Joshua Kenneth
+        Kevin Brian Timothy Ronald George Jason Edward Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen
+        Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Frank Raymond Jack Dennis Jerry Tyler
+        Aaron Jose José Adam Nathan Henry Zachary Douglas Peter Kyle Noah Ethan Jeremy Walter Keith Roger Terry
+        Austin Sean Gerald Carl Harold Dylan Arthur Lawrence Jordan Jesse Bryan Billy Bruce Gabriel Joe Logan Alan
+        Juan Albert Willie Elijah Wayne Randy Vincent Mason Roy Ralph Bobby Russell Bradley Philip Eugene Jean
+        Pierre Michel Jacques Bernard Alain Laurent Olivier Julien Antoine Guillaume Mathieu Thierry Hans Klaus
+        Jürgen Günter Dieter Uwe Werner Helmut Heinz Andreas Matthias Markus Tobias Florian Lukas Felix Jonas Karl
+        Fritz Antonio Manuel Francisco Carlos Jesús Miguel Pedro Luis Ángel Rafael Fernando Sergio Pablo Jorge
+        Alberto Diego Álvaro Raúl Enrique Ramón Andrés Marco Giuseppe Giovanni Luca Matteo Mohammed Muhammad Ahmed
+        Ali Omar Hassan Ibrahim Raj Arjun Wei Hiroshi Kenji Lars Erik Björn Sven Piotr Krzysztof Tomasz Simon
+        Oliver Harry Oscar Liam Lucas Martin Ian Neil Hugo
+        """.split()),
+    ("cyrillic", "f"): tuple("""
+        Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Людмила Галина Юлия Анастасия Надежда Вера
+        Дарья Ксения Марина Валентина Нина Алина Полина Виктория София
+        """.split()),
+    ("cyrillic", "m"): tuple("""
+        Иван Сергей Дмитрий Алексей Николай Владимир Александр Андрей Михаил Евгений Павел Виктор Юрий Олег Игорь
+        Максим Антон Роман Константин Василий Борис Григорий Пётр Артём
+        """.split()),
 }
 # Syllables that surrogate surnames are made of.
 SYLLABLES = {
@@ -36,20 +68,45 @@ SYLLABLES = {
                  "хар", "яр"),
 }
 
-_NAMES = rf"(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)}) \p{{Lu}}\p{{Ll}}+"
+
+def _one_of(words: list[str]) -> str:
+    """A pattern for the words that looks at each letter once, however many words there are."""
+    rest: dict[str, list[str]] = {}
+    for word in words:
+        if word:
+            rest.setdefault(word[0], []).append(word[1:])
+    ways = "|".join(first + _one_of(tails) for first, tails in rest.items())
+    return f"(?:{ways}){'?' if '' in words else ''}" if ways else ""
+
+
+_GIVEN = _one_of([n for names in GIVEN_NAMES.values() for n in names])
+# After the given name perhaps an initial; surnames such as Norton, O'Neil, McLean and Smith-Jones.
+_NAMES = rf"{_GIVEN} (?:\p{{Lu}}\. )?\p{{Lu}}(?:\p{{Ll}}+|['’]\p{{Lu}}\p{{Ll}}+)(?:-?\p{{Lu}}\p{{Ll}}+)*"
+# Card numbers of other lengths than 16 digits count only with a valid check digit.
+_OTHER_CARD = (r"(?:[3-6]\d{12,14}|[3-6]\d{16,18}|[3-6]\d{3}[ -]\d{6}[ -]\d{4,5}"
+               r"|[3-6]\d{3}(?:[ -]\d{4}){2}[ -]\d{1,3}|[3-6]\d{3}(?:[ -]\d{4}){3}[ -]\d{1,3})")
+_PHONES = (
+    # With a country code; the first group may be a single digit.
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\d(?:[ .-]?\d{2,4}){2,5})",
+    # National: three, three and four digits; a leading 0 and 9 to 12 digits that are no date; a leading 8.
+    r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"(?!\d\d[./-]\d\d[./-]\d{4})\(?0(?=(?:[ ./()-]{0,2}\d){8,11}(?![ ./-]?\d))\d{1,4}\)?(?:[ ./-]?\d{2,8}){1,5}",
+    r"8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]\d\d[ -]\d\d",
+)
 # Kind -> pattern of a whole entity; the first that fits an entity names its kind.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,}",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)",
-    "card": r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}",
+    "card": rf"\d{{4}}([ -]?)\d{{4}}\1\d{{4}}\1\d{{4}}|{_OTHER_CARD}",
+    "phone": "|".join(_PHONES),
     "name": _NAMES,
 }
 _ANY = (rf"(?<![\w.%+-]){KINDS['email']}|(?<![\w.]){KINDS['ip']}(?![\w]|\.\d)"
         rf"|(?<!\w)\d{{4}}(?:\d{{12}}| \d{{4}} \d{{4}} \d{{4}}|-\d{{4}}-\d{{4}}-\d{{4}})(?!\w)"
-        rf"|(?<!\w){KINDS['phone']}(?!\w)|(?<!\p{{L}})(?:{_NAMES})(?!\p{{L}})")
+        rf"|(?<!\w){_PHONES[0]}(?!\w)|(?<![\w.+-])(?:{'|'.join(_PHONES[1:])})(?![\w-])"
+        rf"|(?<![\w.-]){_OTHER_CARD}(?![\w-])|(?<!\p{{L}})(?:{_NAMES})(?!\p{{L}})")
 # A cheap sign that a text may hold an entity.
-_HINT = rf"@|\d\.\d|\d{{4}}|\+\d|{'|'.join(n for names in GIVEN_NAMES.values() for n in names)}"
+_HINT = rf"@|\d[ ./-]\d|\d{{4}}|\+\d|(?<!\p{{L}}){_GIVEN} \p{{Lu}}"
 
 
 def _digest(key: str, entity: Column, attempt: Column) -> Column:
@@ -111,7 +168,7 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)),
                                       lambda i: (_number(digest, i, 254) + 1).cast("string")), ".")
     ending = F.substring_index(entity, ".", -1)
-    country = F.regexp_extract(entity, r"^\+\d{1,3}", 0)
+    country = F.regexp_extract(entity, r"^(?:\+\d{1,3}|\(?0)?", 0)
     return (F.when(kind == "email", F.concat(
                 F.substring(reshaped, F.lit(1), F.char_length(entity) - F.char_length(ending)), ending))
             .when(kind == "ip", octets)
@@ -128,6 +185,11 @@ def _kind(entity: Column) -> Column:
     return out
 
 
+def _counts(entity: Column) -> Column:
+    """False for digits that only look like a card number."""
+    return F.when(entity.rlike(f"^{_OTHER_CARD}$"), _with_check_digit(entity) == entity).otherwise(True)
+
+
 def _stored(df: DataFrame, label: str) -> DataFrame:
     at = scratch_path(df.sparkSession, label)
     df.write.parquet(at)
@@ -162,7 +224,8 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 def with_surrogates(documents: DataFrame, key: str, name: str) -> DataFrame:
     """``documents`` with surrogates in column text, and a column ``name``: entities replaced.
 
-    A null text stays null and has none. Copies and repeated rows change alike:
+    A person's surname alone, anywhere in the text, becomes that of the surrogate;
+    it is not counted. A null text stays null and has none. Copies and repeated rows change alike:
     new texts are looked up by a hash of the old one.
     """
     text_key = free_name(documents, "text_key")
@@ -172,14 +235,26 @@ def with_surrogates(documents: DataFrame, key: str, name: str) -> DataFrame:
                                                 F.split("text", _ANY, -1).alias("gaps"))
                     .where(F.size("entities") > 0).dropDuplicates(["found_key"]), "entity-texts")
     listed = found.select("found_key", F.posexplode("entities").alias("place", "entity"))
-    table = surrogates(listed, key).select("entity", "surrogate")
-    replaced = (listed.join(table, "entity").groupBy("found_key")
-                .agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("new")))
+    table = surrogates(listed.where(_counts(F.col("entity"))), key)
+    replaced = (listed.join(table, "entity", "left").groupBy("found_key")
+                .agg(F.count("surrogate").alias("n_new"), F.sort_array(F.collect_list(F.struct(
+                    "place", F.coalesce("surrogate", "entity").alias("surrogate"), "entity", "kind"))).alias("new"))
+                .withColumn("people", F.filter("new", lambda e: e.kind == "name"))
+                .withColumn("surnames", F.transform("people", lambda e: F.substring_index(e.entity, " ", -1)))
+                .withColumn("new_surnames", F.transform("people", lambda e: F.substring_index(e.surrogate, " ", -1))))
+
+    def renamed(word: Column) -> Column:
+        at = F.array_position("surnames", word).cast("int") - 1
+        return F.coalesce(F.get("new_surnames", at), word)
+
+    def with_new_surnames(gap: Column) -> Column:
+        words = F.split(gap, r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})", -1)
+        return F.when(F.size("people") > 0, F.array_join(F.transform(words, renamed), "")).otherwise(gap)
     # A text is its gaps with an entity after each but the last.
     joined = F.array_join(F.transform("gaps", lambda gap, i: F.concat(
-        gap, F.coalesce(F.get("new", i).surrogate, F.lit("")))), "")
+        with_new_surnames(gap), F.coalesce(F.get("new", i).surrogate, F.lit("")))), "")
     changed = _stored(found.join(replaced, "found_key").select(
-        "found_key", joined.alias("new_text"), F.size("new").alias("replaced")), "entity-replaced")
+        "found_key", joined.alias("new_text"), F.col("n_new").cast("int").alias("replaced")), "entity-replaced")
     return (documents.withColumn(text_key, F.sha2("text", 256))
             .join(changed, F.col(text_key) == F.col("found_key"), "left")
             .withColumn("text", F.coalesce("new_text", "text"))
