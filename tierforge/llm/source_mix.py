@@ -49,7 +49,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                         / weight_left)
             .withColumn("level", F.max("level").over(everything))
             .withColumn("target", F.least(most.cast("double"), F.col("level") * F.col("weight")))
-            .select("source", "source_size", "target"))
+            .select(*sizes.columns, "target"))
 
 
 def _rank(share: Column, seed: int, *identity: str) -> Column:
@@ -88,30 +88,36 @@ def _cuts(ranked: DataFrame, sources: DataFrame) -> DataFrame:
                         .alias("cut"))
 
 
-def with_copies(documents: DataFrame, name: str, seed: int = 0) -> DataFrame:
+def with_copies(documents: DataFrame, name: str, seed: int = 0, weight: str | None = None) -> DataFrame:
     """``documents`` with a struct column ``name``: size, source_size, target, copies.
 
     Needs doc_id, text and source. Size is the number of words; a null text has
     none, and a document without words is never taken. A null source is a
     source of its own. The random part of a document's rank is a hash of its
     id and text, so reruns agree and rows repeated in full go together.
+
+    A document's odds in the sample grow with the column ``weight``; null counts
+    as 1, and documents of weight 0 come last. Without it all odds in a source
+    are equal, and the sample is a simple random one.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     identity = ("doc_id", "text")
+    favour = F.greatest(F.coalesce(F.col(weight).cast("double"), F.lit(1.0)), F.lit(0.0)) if weight else F.lit(1.0)
     at = scratch_path(spark, "mix-sizes")
-    (documents.select("source", size.alias("size"), F.xxhash64(*identity).alias("identity"))
+    (documents.select("source", size.alias("size"), favour.alias("favour"), F.xxhash64(*identity).alias("identity"))
      .where("size > 0").write.parquet(at))
     sized = spark.read.parquet(at)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources_at = scratch_path(spark, "mix-sources")
     (source_targets(documents.select("source").distinct().join(
-        sized.groupBy(F.struct("source").alias("key")).agg(F.sum("size").alias("n")),
+        sized.groupBy(F.struct("source").alias("key")).agg(
+            F.sum("size").alias("n"), F.sum(F.col("size") * F.col("favour")).alias("favoured")),
         F.struct("source").eqNullSafe(F.col("key")), "left")
-        .select("source", F.coalesce("n", F.lit(0)).alias("source_size")))
+        .select("source", F.coalesce("n", F.lit(0)).alias("source_size"), "favoured"))
      .withColumn("whole", whole.cast("int"))
      .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-     .withColumn("share", F.col("rest") / F.nullif("source_size", F.lit(0)))
+     .withColumn("share", F.col("rest") / F.nullif("favoured", F.lit(0.0)))
      .write.parquet(sources_at))
     sources = spark.read.parquet(sources_at)
 
@@ -120,20 +126,23 @@ def with_copies(documents: DataFrame, name: str, seed: int = 0) -> DataFrame:
                                                   F.struct("*").alias("__source")))
         return rows.join(side, F.struct(rows["source"]).eqNullSafe(F.col("__key")), "left")
 
+    def odds(share: Column, favour: Column) -> Column:
+        return F.least(F.greatest(F.coalesce(share * favour, F.lit(0.0)), F.lit(1e-12)), F.lit(1.0))
+
     sampled = sources.where("rest > 0")
     ranked = joined(sized, sampled).where("__source is not null").select(
-        "source", "size", _rank(F.col("__source.share"), seed, "identity").alias("rank"))
+        "source", "size", _rank(odds(F.col("__source.share"), F.col("favour")), seed, "identity").alias("rank"))
     cuts = _cuts(ranked, sampled)
     plan = sources.join(cuts.select(F.struct("source").alias("key"), "cut"),
                         F.struct("source").eqNullSafe(F.col("key")), "left").drop("key")
     own = F.col("__source")
-    rank = _rank(own.share, seed, "__identity")
+    rank = _rank(odds(own.share, F.col("__favour")), seed, "__identity")
     copies = F.when(F.col("__size") > 0,
                     own.whole + F.coalesce(rank < own.cut, F.lit(False)).cast("int")).otherwise(0)
-    return (joined(documents.withColumns({"__size": size, "__identity": F.xxhash64(*identity)}), plan)
+    return (joined(documents.withColumns({"__size": size, "__favour": favour, "__identity": F.xxhash64(*identity)}), plan)
             .withColumn(name, F.struct(F.col("__size").alias("size"), own.source_size.alias("source_size"),
                                        own.target.alias("target"), copies.alias("copies")))
-            .drop("__size", "__identity", "__key", "__source"))
+            .drop("__size", "__favour", "__identity", "__key", "__source"))
 
 
 def mixed(documents: DataFrame, seed: int = 0) -> DataFrame:
