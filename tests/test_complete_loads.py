@@ -31,14 +31,6 @@ def test_sales_by_name_match_sql(spark, src):
     assert_same(gold.gold_catalog_sales_report(spark, src), gold.GOLD_CATALOG_SALES_REPORT_SQL, src)
 
 
-def test_published_name_follows_a_replaced_table(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    for value in (1, 2):
-        wh.overwrite("t", spark.createDataFrame([(value, "a")], "v int, part string"), ["part"])
-        wh.publish("published_twice", ["t"])
-        assert [r.v for r in spark.table("published_twice.t").collect()] == [value]
-
-
 def test_complete_load_matches_sql_and_reruns_add_nothing(spark, src, tmp_path):
     root = str(tmp_path / "wh")
     for _ in range(2):

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest lookup table (rows) that is broadcast to every task.
@@ -66,3 +66,30 @@ def attach_keys(fact: DataFrame, lookups: list[tuple[DataFrame, list[tuple[str,
             cond = term if cond is None else cond & term
         out = out.join(side, cond, "left").drop(*[f"__lk_{i}" for i in range(len(pairs))])
     return out
+
+
+def hot_values(df: DataFrame, column: str, parts: int) -> list:
+    """Values that more than one row in ``parts`` has; there are fewer than ``parts`` of them."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("rows")).persist()
+    limit = (counts.agg(F.sum("rows")).first()[0] or 0) / parts
+    hot = [r[0] for r in counts.where(F.col("rows") > limit).select(column).collect()]
+    counts.unpersist()
+    return hot
+
+
+def join_bucketed(spark: SparkSession, fact: str, dimension: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Every row of the named table ``fact`` with its row of ``dimension``, without shuffling the fact.
+
+    Both must be bucketed by ``column`` into as many ``buckets``, so equal values lie in
+    files of equal number. A value that would fill its bucket (see :func:`hot_values`)
+    would keep one task busy. Its rows are read apart, in parts of any size, and meet their
+    few dimension rows by broadcast. ``dimension`` holds one row per value.
+    """
+    rows = spark.table(fact)
+    hot = hot_values(rows, column, buckets)
+    joined = rows.where(F.col(column).isNull() | ~F.col(column).isin(hot)).join(
+        dimension.hint("merge"), column, "left")
+    if not hot:
+        return joined
+    few = F.broadcast(dimension.where(F.col(column).isin(hot)))
+    return joined.unionByName(rows.where(F.col(column).isin(hot)).join(few, column, "left"))

@@ -36,7 +36,7 @@ from ..operators import merge as M
 from ..operators.conform import conform
 from ..operators.control import CONTROL_LOG, batch_control_rows, logged_load
 from ..operators.keys import assign_keys, max_key
-from ..operators.lookup import size_checked_broadcast
+from ..operators.lookup import join_bucketed, size_checked_broadcast
 from ..session import scratch_path
 from ..sources.extracts import keep_greatest_per_key, with_extract_date, with_load_time
 from ..sources.readers import read_source
@@ -49,6 +49,9 @@ PLAN = "primary_sales_plan_aop"
 ACTUALS = "primary_sales_actuals"
 ACTUALS_PARTITION = "transaction_month"
 CHANGE_EVENTS = "change_events"
+# The fact and its largest dimension can be bucketed alike, by this column.
+BUCKET_COLUMN = "customercode"
+BUCKETED = ("customer_master", ACTUALS)
 
 SourceReader = Callable[[str], DataFrame]
 
@@ -83,9 +86,11 @@ class GoldRun:
 
     def __init__(self, spark: SparkSession, warehouse_root: str, read: SourceReader,
                  run_ts: dt.datetime = DEFAULT_RUN_TS, actor: str = DEFAULT_ACTOR,
-                 every_arrival: bool = False):
+                 every_arrival: bool = False, database: str | None = None, buckets: int = 0):
+        """``database`` names the stored tables; with ``buckets``, those of ``BUCKETED`` have as many."""
         self.spark = spark
-        self.wh = Warehouse(spark, warehouse_root)
+        self.wh = Warehouse(spark, warehouse_root, database)
+        self.buckets = buckets
         self.read = read
         self.run_ts = run_ts
         self.actor = actor
@@ -97,6 +102,10 @@ class GoldRun:
     def _count(self, name: str) -> int:
         return self.wh.read(name).count() if self.wh.exists(name) else 0
 
+    def _dealt(self, name: str) -> dict:
+        """How a table's rows are dealt to files."""
+        return {"bucket_by": BUCKET_COLUMN, "buckets": self.buckets} if self.buckets and name in BUCKETED else {}
+
     def _source(self, name: str) -> DataFrame:
         spec = SPECS[name]
         rows = conform_dimension(self.read(name), spec)
@@ -145,7 +154,7 @@ class GoldRun:
             result = M.merge_type2_flagged(target, source, bk, tracked, key, ts)
         else:
             raise ValueError(f"unknown merge loader {spec.loader!r} for {name}")
-        self.wh.overwrite(name, result)
+        self.wh.overwrite(name, result, **self._dealt(name))
         return self._count(name) - before
 
     def _dims(self, lookups) -> dict[str, DataFrame]:
@@ -187,7 +196,7 @@ class GoldRun:
         keyed = key_fact(take, self._dims(ACTUALS_LOOKUPS), ACTUALS_LOOKUPS, self.run_ts)
         before = self._count(ACTUALS)
         self.wh.append(ACTUALS, keyed.withColumn(ACTUALS_PARTITION, month_start("transactiondate")),
-                       [ACTUALS_PARTITION])
+                       [ACTUALS_PARTITION], **self._dealt(ACTUALS))
         return self._count(ACTUALS) - before
 
     def load(self, name: str) -> int:
@@ -337,12 +346,43 @@ def gold_catalog_sales_report(spark: SparkSession, src_dir: str, database: str |
 
     Without a name the database gets a new one.
     """
-    run = GoldRun(spark, warehouse_root or scratch_path(spark, "warehouse"),
-                  source_reader(spark, src_dir))
+    run = named_run(spark, src_dir, database, warehouse_root)
     run.run()
-    database = database or f"gold_{uuid.uuid4().hex[:12]}"
-    run.wh.publish(database, DIMENSIONS + FACTS)
-    return sales_by_country(spark, database)
+    return sales_by_country(spark, run.wh.database)
+
+
+def named_run(spark: SparkSession, src_dir: str, database: str | None = None,
+              warehouse_root: str | None = None, buckets: int = 0) -> GoldRun:
+    """A gold run whose tables can be read by name; without a database name it gets a new one."""
+    return GoldRun(spark, warehouse_root or scratch_path(spark, "warehouse"), source_reader(spark, src_dir),
+                   database=database or f"gold_{uuid.uuid4().hex[:12]}", buckets=buckets)
+
+
+def cases_on_credit(spark: SparkSession, src_dir: str, on: dt.date = dt.date(2024, 3, 31),
+                    buckets: int = 8) -> DataFrame:
+    """Distributors with unpaid deliveries on a day: open lines and cases, by state.
+
+    A line is open from its transaction date for the distributor's current credit days,
+    both ends included; lines without a date, an agreed term or a known distributor
+    are not. The stored fact and the distributors are bucketed alike, so
+    each sales line finds its distributor without a shuffle.
+    """
+    run = named_run(spark, src_dir, buckets=buckets)
+    run.run(["customer_master", ACTUALS, *(d for d, _, _ in ACTUALS_LOOKUPS)])
+    return open_credit(run, on)
+
+
+def open_credit(run: GoldRun, on: dt.date) -> DataFrame:
+    """The report of :func:`cases_on_credit` over the tables that a run has stored."""
+    customers = run.spark.table(run.wh.full_name("customer_master")).where(
+        F.col("end_date") == ts_literal(OPEN_END_TS)).select(BUCKET_COLUMN, "creditdays")
+    lines = join_bucketed(run.spark, run.wh.full_name(ACTUALS), customers, BUCKET_COLUMN, run.buckets)
+    day = F.lit(on)
+    is_open = ((F.col("creditdays") >= 0) & (F.col("transactiondate") <= day)
+               & (F.date_add("transactiondate", F.col("creditdays")) >= day))
+    return lines.where(is_open).groupBy("countrycode", "statecode").agg(
+        F.countDistinct(BUCKET_COLUMN).alias("distributors"), F.count("*").alias("lines"),
+        F.sum("volumeactualcase").cast("bigint").alias("cases"))
 
 
 def control_log_run(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -451,3 +491,15 @@ SELECT countryname, salesorgname, category, count(*) AS lines, sum(volumeactualc
 FROM f LEFT JOIN g USING (statecode, countrycode) LEFT JOIN c USING (companycode)
 LEFT JOIN p USING (skucode) GROUP BY ALL
 """
+
+CASES_ON_CREDIT_SQL = f"""
+WITH f AS ({conformed_select_sql(ACTUALS)}),
+c AS (SELECT customercode, creditdays FROM ({conformed_select_sql('customer_master')})
+  QUALIFY row_number() OVER (PARTITION BY customercode ORDER BY customername DESC, division DESC, creditdays DESC) = 1)
+SELECT countrycode, statecode, count(DISTINCT customercode) AS distributors, count(*) AS lines,
+  sum(volumeactualcase)::BIGINT AS cases
+FROM f JOIN c USING (customercode)
+WHERE creditdays >= 0 AND transactiondate <= DATE '2024-03-31'
+  AND transactiondate + creditdays::INTEGER >= DATE '2024-03-31'
+GROUP BY ALL
+"""

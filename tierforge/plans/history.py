@@ -119,8 +119,8 @@ def change_events_product_master(spark: SparkSession, src_dir: str,
                                  warehouse_root: str | None = None) -> DataFrame:
     """Prior values of every product row a type 1 merge changes, over all extracts.
 
-    The events are appended to the stored event log (new columns allowed;
-    the log is read with schema merging) and returned from it.
+    The events are appended to the stored event log, which may gain columns,
+    and returned from it.
     """
     app = table_appearances(spark, src_dir, "product_master")
     bk, tracked, key = _spec_args("product_master")
@@ -128,7 +128,7 @@ def change_events_product_master(spark: SparkSession, src_dir: str,
     events = H.scd1_change_events(app, bk, tracked, history, key, "product_master")
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
     wh.append(CHANGE_EVENTS, events)
-    return wh.read(CHANGE_EVENTS, merge_schema=True).select(*events.columns)
+    return wh.read(CHANGE_EVENTS).select(*events.columns)
 
 
 def customer_versions(spark: SparkSession, src_dir: str) -> DataFrame:
