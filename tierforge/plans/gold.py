@@ -385,6 +385,37 @@ def open_credit(run: GoldRun, on: dt.date) -> DataFrame:
         F.sum("volumeactualcase").cast("bigint").alias("cases"))
 
 
+# How the reports call each loader.
+LOAD_TYPES = {"scd1": "type 1", "scd2_dates": "type 2 dates", "scd2_flag": "type 2 flag",
+              "replace_period": "delete and load", "incremental": "incremental", "full_refresh": "full refresh"}
+
+
+def warehouse_reconciliation(spark: SparkSession, src_dir: str, warehouse_root: str | None = None,
+                             database: str | None = None) -> DataFrame:
+    """Rows of every table in the raw, conformed and final layer after one run of the whole job.
+
+    All sources are landed as raw snapshots, and the gold tables are loaded from
+    these and named. Rows that a loader leaves out or merges show as a difference
+    between the layers. A second run over the same sources gives the same counts.
+    """
+    from .bronze import land_all
+
+    root = warehouse_root or scratch_path(spark, "warehouse")
+    landed = land_all(spark, {name: read_source(spark, src_dir, name) for name in ALL_SOURCES}, f"{root}/bronze")
+    bronze = Warehouse(spark, f"{root}/bronze")
+    run = GoldRun(spark, f"{root}/gold", bronze.read, database=database or f"gold_{uuid.uuid4().hex[:12]}")
+    run.run()
+
+    def layers(name: str) -> tuple[str, str, int, int]:
+        return (name, LOAD_TYPES[SPECS[name].loader], conform_dimension(bronze.read(name), SPECS[name]).count(),
+                spark.table(run.wh.full_name(name)).count())
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        counts = list(pool.map(layers, ALL_SOURCES))
+    return landed.withColumnRenamed("row_count", "bronze_rows").join(
+        spark.createDataFrame(counts, "table_name string, load_type string, silver_rows bigint, gold_rows bigint"),
+        "table_name").select("table_name", "load_type", "bronze_rows", "silver_rows", "gold_rows")
+
+
 def control_log_run(spark: SparkSession, src_dir: str) -> DataFrame:
     """The control log of a first full gold run into an empty warehouse."""
     return gold_warehouse_run(spark, src_dir, scratch_path(spark, "warehouse"))

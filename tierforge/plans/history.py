@@ -10,6 +10,7 @@ stored table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ from ..functions.names import normalize_columns
 from ..operators import history as H
 from ..operators.conform import conform
 from ..operators.control import CONTROL_LOG, batch_control_rows
+from ..operators.late_extracts import merge_extracts, version_history
 from ..operators.lookup import size_checked_broadcast
 from ..session import scratch_path
 from ..sources.extracts import keep_greatest_per_key, with_extract_date, with_load_time
@@ -180,6 +182,50 @@ def scd2_expire_only_outlet_master(spark: SparkSession, src_dir: str) -> DataFra
                         F.when(F.col("__changed_at").isNotNull(), 0).otherwise(1).alias("is_active"))
 
 
+def merge_late_extract(wh: Warehouse, name: str, extracts: DataFrame) -> DataFrame:
+    """Merge extracts of a dimension into its stored history, whenever they arrive.
+
+    ``extracts`` is as :func:`appearances` gives it. Stores what is known and the corrected
+    history (``<name>_versions``), logs the versions gained or lost, and returns the history.
+    """
+    bk, tracked, _ = _spec_args(name)
+    history, known = f"{name}_versions", f"{name}_known"
+    before = wh.read(history).count() if wh.exists(history) else 0
+    wh.overwrite(known, merge_extracts(wh.read_or_none(known), extracts))
+    wh.overwrite(history, version_history(wh.read(known), bk, tracked))
+    stored = wh.read(history)
+    wh.append(CONTROL_LOG, batch_control_rows(extracts.groupBy("extract_date").agg(
+        F.max("load_ts").alias("load_ts")).withColumn("records_processed", F.lit(stored.count() - before)), name))
+    return stored
+
+
+def arrival_order(dates: list[dt.date]) -> list[dt.date]:
+    """The earliest first, then the others from the latest back."""
+    return sorted(dates)[:1] + sorted(dates)[:0:-1]
+
+
+def scd2_late_extracts(spark: SparkSession, src_dir: str,
+                       order: Callable[[list[dt.date]], list[dt.date]] = arrival_order,
+                       warehouse_root: str | None = None) -> DataFrame:
+    """Distributor and outlet histories after extracts that arrived out of date order.
+
+    ``order`` puts the extract dates in the order of arrival; it may repeat dates. The
+    result does not depend on it.
+    """
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    out = []
+    for name, entity in (("customer_master", "customername"), ("outlet_master", "outlet_name")):
+        rows = table_appearances(spark, src_dir, name).persist()
+        for day in order([r[0] for r in rows.select("extract_date").distinct().collect()]):
+            merge_late_extract(wh, name, rows.where(F.col("extract_date") == F.lit(day)))
+        rows.unpersist()
+        spec = SPECS[name]
+        out.append(wh.read(f"{name}_versions").select(
+            F.lit(name).alias("table_name"), F.col(spec.business_key[0]).alias("business_key"),
+            "valid_from", "valid_to", "is_current", F.col(entity).alias("entity_name"), *spec.tracked))
+    return out[0].unionByName(out[1], allowMissingColumns=True)
+
+
 def customer_master_as_of(spark: SparkSession, src_dir: str,
                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The distributor dimension as it stood at ``as_of``."""
