@@ -33,8 +33,8 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lenient_int(c: Column | str, source_type: T.DataType | None = None) -> Column:
-    """Integer reading of a text column (see module doc).
+def lenient_int(c: Column | str, source_type: T.DataType | None = None, kind: str = "int") -> Column:
+    """Integer reading of a text column (see module doc), as ``kind``: ``int`` or ``bigint``.
 
     A column that is already numeric is narrowed with ``try_cast``, so an
     out-of-range value becomes NULL instead of failing.
@@ -42,11 +42,11 @@ def lenient_int(c: Column | str, source_type: T.DataType | None = None) -> Colum
     col = _as_column(c)
     if source_type is not None and not isinstance(source_type, T.StringType):
         if isinstance(source_type, (T.FloatType, T.DoubleType, T.DecimalType)):
-            return col.try_cast("decimal(38,0)").try_cast("int")
-        return col.try_cast("int")
+            return col.try_cast("decimal(38,0)").try_cast(kind)
+        return col.try_cast(kind)
     text = F.trim(col)
     return F.when(text.rlike(LENIENT_INT_PATTERN),
-                  F.regexp_extract(text, LENIENT_INT_PATTERN, 1).try_cast("int"))
+                  F.regexp_extract(text, LENIENT_INT_PATTERN, 1).try_cast(kind))
 
 
 def strict_date(c: Column | str) -> Column:

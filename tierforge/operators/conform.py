@@ -1,7 +1,7 @@
 """Conforming raw tables: header rule, typed readings and defaults.
 
-A :class:`ConformRule` lists which columns a table reads as integers, as
-day-first dates or as month labels, and which it drops. Conforming is one
+A :class:`ConformRule` lists which columns a table reads as integers (of 32 or
+64 bits), as day-first dates or as month labels, and which it drops. Conforming is one
 projection over the raw frame, so Catalyst prunes and pushes filters
 through it into the scan.
 """
@@ -23,6 +23,7 @@ class ConformRule:
     """Typed readings applied to a table's normalised columns."""
 
     ints: tuple[str, ...] = ()
+    longs: tuple[str, ...] = ()
     dates: tuple[str, ...] = ()
     month_labels: tuple[str, ...] = ()
     drop: tuple[str, ...] = ()
@@ -39,6 +40,8 @@ def apply_casts(df: DataFrame, rule: ConformRule) -> DataFrame:
         c = F.col(f"`{name}`")
         if name in rule.ints:
             exprs.append(lenient_int(c, types[name]).alias(name))
+        elif name in rule.longs:
+            exprs.append(lenient_int(c, types[name], "bigint").alias(name))
         elif name in rule.dates:
             exprs.append(strict_date(c).alias(name))
         elif name in rule.month_labels:

@@ -48,6 +48,11 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return reader.load()
 
 
+# Cells as delivered: an unquoted empty one is NULL (the NUL character stands for it), a quoted one is empty text.
+SHEET_OPTIONS = {"nullValue": "\u0000", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                 "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
+
+
 def read_csv_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV sheet with a header row; every column is text, as delivered.
 
@@ -57,7 +62,5 @@ def read_csv_sheet(spark: SparkSession, path: str) -> DataFrame:
     token so the two stay apart. A quote inside a quoted cell is doubled, and
     a quoted cell may hold line breaks.
     """
-    return (spark.read.option("header", "true").option("inferSchema", "false")
-            .option("nullValue", "\u0000").option("escape", '"').option("multiLine", "true")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "PERMISSIVE").csv(path))
+    return (spark.read.options(**SHEET_OPTIONS).option("header", "true").option("inferSchema", "false")
+            .option("multiLine", "true").csv(path))
