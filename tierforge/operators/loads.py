@@ -41,6 +41,30 @@ def drop_latest_period(source: DataFrame, period_col: str) -> DataFrame:
     return source.where(F.col(period_col) != latest)
 
 
+def choose_slice(source: DataFrame, period_col: str, grain_col: str, period=None, grain=None) -> tuple:
+    """The given period and grain value, or the greatest period and the smallest grain value in it.
+
+    The choice depends on the rows alone, not on their order. NULL is never chosen; a part
+    that no row offers is None.
+    """
+    if period is None:
+        period = latest_period(source, period_col, include_unknown=True)
+    if grain is None and period is not None:
+        grain = source.where(F.col(period_col) == F.lit(period)).agg(F.min(grain_col)).first()[0]
+    return period, grain
+
+
+def exclude_slice(source: DataFrame, period_col: str, grain_col: str, period, grain) -> DataFrame:
+    """``source`` without the rows that have both this period and this grain value.
+
+    Rows with NULL in either column stay; so do all rows if the period or grain is None.
+    """
+    if period is None or grain is None:
+        return source
+    inside = (F.col(period_col) == F.lit(period)) & (F.col(grain_col) == F.lit(grain))
+    return source.where(~F.coalesce(inside, F.lit(False)))
+
+
 def replace_period(target: DataFrame | None, source: DataFrame, period_col: str,
                    grain: list[str] | None = None) -> tuple[DataFrame | None, object]:
     """Replace the source's latest known period in the target.

@@ -24,9 +24,9 @@ from ..session import scratch_path
 from ..sources.extracts import with_extract_date, with_load_time
 from ..sources.readers import read_source
 from ..sources.warehouse import Warehouse
-from .facts import (ACTUALS_COLUMNS_SQL, ACTUALS_LOOKUPS, PLAN_LOOKUPS, conform_actuals,
+from .facts import (ACTUALS_COLUMNS_SQL, ACTUALS_LOOKUPS, FACT_PLAN_SQL, PLAN_LOOKUPS, conform_actuals,
                     conform_plan, fact_plan, fact_sql, key_fact, silver_dims)
-from .quality import dedupe_rows
+from .quality import dedupe_rows, with_line_id
 
 PLAN_TABLE = "primary_sales_plan_aop"
 ACTUALS_TABLE = "primary_sales_actuals"
@@ -67,6 +67,18 @@ def plan_drop_latest_period(spark: SparkSession, src_dir: str,
     return stored.select(*result.columns)
 
 
+def plan_exclude_slice(spark: SparkSession, src_dir: str, period: dt.date | None = None,
+                       grain: int | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The keyed plan without the rows of one SKU (``grain``) in one month (``period``).
+
+    By default the slice is the smallest SKU of the latest month, the unknown
+    date included, so the same plan always gives the same slice.
+    """
+    rows = conform_plan(read_source(spark, src_dir, PLAN_TABLE))
+    period, grain = L.choose_slice(rows, "month", "skucode", period, grain)
+    return L.exclude_slice(fact_plan(spark, src_dir, run_ts), "month", "skucode", period, grain)
+
+
 def _plan_replay(spark: SparkSession, src_dir: str, grain: list[str] | None,
                  warehouse_root: str | None) -> DataFrame:
     issues = plan_issues(spark, src_dir).cache()
@@ -138,9 +150,7 @@ def actuals_complete_load(spark: SparkSession, src_dir: str,
     """
     wh = _warehouse(spark, warehouse_root)
     raw = read_source(spark, src_dir, ACTUALS_TABLE)
-    lines = dedupe_rows(raw).drop("copies")
-    content = F.struct(*[c for c in lines.columns if c != "extracted_at"])
-    lines = lines.withColumn("line_id", F.md5(F.to_json(content, {"ignoreNullFields": "true"})))
+    lines = with_line_id(dedupe_rows(raw).drop("copies"))
     if (stored := wh.read_or_none(ACTUALS_TABLE)) is not None:
         lines = lines.join(stored.select("line_id"), "line_id", "left_anti").select(*lines.columns)
     times = with_extract_date(raw).groupBy("extract_date").agg(F.max("extracted_at").alias("__load"))
@@ -173,3 +183,9 @@ ACTUALS_COMPLETE_LOAD_SQL = fact_sql(
     source=f"(SELECT * EXCLUDE extracted_at, min(extracted_at) AS extracted_at FROM {ACTUALS_TABLE} GROUP BY ALL)",
     created=f"(SELECT max(a.extracted_at) FROM {ACTUALS_TABLE} a "
             f"WHERE {utc_date_sql('a.extracted_at')} = {utc_date_sql('f.extracted_at')})")
+
+PLAN_EXCLUDE_SLICE_SQL = f"""
+WITH f AS ({FACT_PLAN_SQL})
+SELECT * FROM f WHERE NOT (month = (SELECT max(month) FROM f) AND skucode = (
+  SELECT min(skucode) FROM f WHERE month = (SELECT max(month) FROM f)))
+"""

@@ -88,6 +88,52 @@ def monthly_volume_by_state_brand(spark: SparkSession, src_dir: str) -> DataFram
         F.sum("volume").cast("bigint").alias("cases"), F.count(F.lit(1)).alias("lines"))
 
 
+# Months, the current one included, in which a delivery counts as carrying the brand.
+CARRIED_MONTHS = 3
+
+
+def brand_distribution_monthly(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Distributors that carry each brand by month, and how many it gained and lost.
+
+    A distributor carries a brand for three months from a month with a line of more
+    than 0 cases. Lines are reduced to distributor, product and month before anything
+    else; copies make no difference then. ``share`` is out of the distributors that
+    carry any brand in the month.
+    """
+    raw = normalize_columns(read_source(spark, src_dir, ACTUALS))
+    bought = (raw.where(lenient_int("volumeactualcase") > 0)
+              .select("customercode", lenient_int("skucode").alias("sku"),
+                      month_start(strict_date("transactiondate")).alias("bought"))
+              .where("bought IS NOT NULL").distinct())
+    brands = size_checked_broadcast(product_brands(spark, src_dir))
+    bought = (bought.join(brands, F.col("sku") == F.col("__sku"), "left")
+              .select(F.coalesce("brandcode", F.lit("UNK")).alias("brandcode"), "customercode", "bought")
+              .distinct().checkpoint())
+    last = bought.agg(F.max("bought")).scalar()
+    carried = bought.select("brandcode", "customercode", F.explode(F.sequence(
+        F.col("bought"), F.least(F.add_months("bought", CARRIED_MONTHS - 1), last), F.expr("INTERVAL 1 MONTH"))
+    ).alias("month")).distinct()
+    months = Window.partitionBy("brandcode", "customercode").orderBy("month")
+    before, after = F.lag("month").over(months), F.lead("month").over(months)
+    next_month = F.add_months("month", 1)
+    # A month in which a distributor no longer carries the brand counts as one with a loss.
+    events = carried.select(
+        "brandcode", "month", before.eqNullSafe(F.add_months("month", -1)).alias("kept"),
+        after.eqNullSafe(next_month).alias("stays")).select("brandcode", F.explode(F.array(
+            F.struct("month", F.lit(1).alias("carries"), (~F.col("kept")).cast("int").alias("gained"), F.lit(0).alias("lost")),
+            F.struct(next_month.alias("month"), F.lit(0).alias("carries"), F.lit(0).alias("gained"),
+                     (~F.col("stays")).cast("int").alias("lost")))).alias("event")).select("brandcode", "event.*")
+    counts = events.groupBy("brandcode", "month").agg(
+        F.sum("carries").alias("distributors"), F.sum("gained").alias("gained"), F.sum("lost").alias("lost"))
+    any_brand = carried.select("customercode", "month").distinct().groupBy("month").agg(F.count("*").alias("all"))
+    calendar = bought.groupBy("brandcode").agg(F.min("bought").alias("first")).select(
+        "brandcode", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    rows = calendar.join(counts, ["brandcode", "month"], "left").join(F.broadcast(any_brand), "month", "left")
+    count = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("distributors", "gained", "lost")}
+    return rows.select("brandcode", "month", *[v.alias(c) for c, v in count.items()],
+                       F.when(F.col("all") > 0, count["distributors"] / F.col("all")).otherwise(0.0).alias("share"))
+
+
 def latest_plan_by_month(spark: SparkSession, src_dir: str) -> DataFrame:
     """Plan rows with a month reading from the latest issue carrying that month.
 
@@ -367,6 +413,32 @@ FROM shipped s LEFT JOIN brands b ON s.sku = b.skucode
 GROUP BY ALL
 """
 
+BRAND_DISTRIBUTION_MONTHLY_SQL = f"""
+WITH {_BRANDS_SQL},
+bought AS (
+  SELECT DISTINCT coalesce(b.brandcode, 'UNK') AS brandcode, CustomerCode AS customer,
+         date_trunc('month', {q.strict_date_sql('TransactionDate')})::DATE AS month
+  FROM primary_sales_actuals a LEFT JOIN brands b ON {q.lenient_int_sql('a.SKUCode')} = b.skucode
+  WHERE {q.lenient_int_sql('VolumeActualCase')} > 0 AND month IS NOT NULL),
+last AS (SELECT max(month) AS month FROM bought),
+carried AS (
+  SELECT DISTINCT brandcode, customer, (month + to_months(k::INTEGER))::DATE AS month FROM bought, range(3) AS r(k)),
+calendar AS (
+  SELECT brandcode, unnest(generate_series(min(month), (SELECT month FROM last), INTERVAL 1 MONTH))::DATE AS month
+  FROM bought GROUP BY brandcode),
+counts AS (
+  SELECT brandcode, month, count(*) FILTER (now) AS distributors, count(*) FILTER (now AND NOT before) AS gained,
+         count(*) FILTER (before AND NOT now) AS lost
+  FROM (SELECT brandcode, customer, month, bool_or(now) AS now, bool_or(NOT now) AS before FROM (
+          SELECT *, true AS now FROM carried
+          UNION ALL SELECT brandcode, customer, (month + INTERVAL 1 MONTH)::DATE, false FROM carried) GROUP BY ALL)
+  GROUP BY ALL)
+SELECT brandcode, month, coalesce(distributors, 0)::BIGINT AS distributors, coalesce(gained, 0)::BIGINT AS gained,
+  coalesce(lost, 0)::BIGINT AS lost, coalesce(distributors / (
+    SELECT nullif(count(DISTINCT customer), 0) FROM carried c WHERE c.month = calendar.month), 0)::DOUBLE AS share
+FROM calendar LEFT JOIN counts USING (brandcode, month)
+"""
+
 PLAN_VS_ACTUAL_MONTHLY_SQL = f"""
 WITH {_LINES_SQL},
 {_PLAN_SQL},
