@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierforge.operators.intervals import overlapping_pairs
 from tierforge.plans import profiling, quality, reports
+from tierforge.sources.warehouse import Warehouse
 
 from .oracle import assert_same, duckdb_rows
 
@@ -47,10 +48,9 @@ def test_quarantine_splits_rows(spark, src, tmp_path):
     root = str(tmp_path / "wh")
     quality.quarantine_actuals(spark, src, root)
     total = spark.read.parquet(os.path.join(src, "primary_sales_actuals.parquet")).count()
-    held = spark.read.parquet(f"{root}/actuals_quarantine")
-    clean = spark.read.parquet(f"{root}/actuals_clean")
-    assert held.count() + clean.count() == total
-    assert held.where(F.size("reasons") == 0).count() == 0
+    checked = Warehouse(spark, root).read(quality.CHECKED)
+    assert checked.count() == total
+    assert checked.where((F.size("reasons") > 0) != F.col("held_back")).count() == 0
 
 
 def test_overlapping_pairs_equal_brute_force(spark):

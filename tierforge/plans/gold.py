@@ -42,13 +42,13 @@ from ..sources.extracts import keep_greatest_per_key, with_extract_date, with_lo
 from ..sources.readers import read_source
 from ..sources.warehouse import TABLES_AT_ONCE, Warehouse
 from .facts import ACTUALS_LOOKUPS, PLAN_LOOKUPS, conform_actuals, conform_plan, key_fact
+from .history import log_change_events
 from .silver import conform_dimension, silver_dimension
 from .specs import ALL_SOURCES, DIMENSIONS, FACTS, SPECS, conformed_select_sql
 
 PLAN = "primary_sales_plan_aop"
 ACTUALS = "primary_sales_actuals"
 ACTUALS_PARTITION = "transaction_month"
-CHANGE_EVENTS = "change_events"
 # The fact and its largest dimension can be bucketed alike, by this column.
 BUCKET_COLUMN = "customercode"
 BUCKETED = ("customer_master", ACTUALS)
@@ -142,11 +142,7 @@ class GoldRun:
         ts = self.run_ts
         if spec.loader == "scd1":
             if target is not None:
-                events = M.type1_change_events(target, source, bk, tracked, key, name)
-                if (logged := self.wh.read_or_none(CHANGE_EVENTS)) is not None:
-                    # A run stopped after this step logged them already.
-                    events = events.subtract(logged.where(F.col("table_name") == name).select(*events.columns))
-                self.wh.append(CHANGE_EVENTS, events)
+                log_change_events(self.wh, name, M.type1_change_events(target, source, bk, tracked, key, name))
             result = M.merge_type1(target, source, bk, tracked, key, ts, self.actor)
         elif spec.loader == "scd2_dates":
             result = M.merge_type2_dated(target, source, bk, tracked, key, ts, self.actor)

@@ -72,13 +72,22 @@ def _per_extract_counts(app: DataFrame, business_key: list[str]) -> DataFrame:
         "load_ts", F.coalesce("records_processed", F.lit(0)).alias("records_processed"))
 
 
+def log_change_events(wh: Warehouse, name: str, events: DataFrame) -> None:
+    """Append events of a table to the stored log, but for those it holds already.
+
+    So a load that is run again, whole or from where it stopped, logs no change twice.
+    """
+    if (logged := wh.read_or_none(CHANGE_EVENTS)) is not None:
+        events = events.subtract(logged.where(F.col("table_name") == name).select(*events.columns))
+    wh.append(CHANGE_EVENTS, events)
+
+
 def _replay_type1(spark: SparkSession, raw: DataFrame, name: str, root: str) -> DataFrame:
     """Store a dimension after type 1 merges of all its extracts, with events and control rows."""
     app = appearances(raw, name).cache()
     bk, tracked, key = _spec_args(name)
     result = H.scd1_history(app, bk, tracked, key)
-    Warehouse(spark, root).append(
-        CHANGE_EVENTS, H.scd1_change_events(app, bk, tracked, result, key, name))
+    log_change_events(Warehouse(spark, root), name, H.scd1_change_events(app, bk, tracked, result, key, name))
     stored = _store(spark, name, result, _per_extract_counts(app, bk), root)
     app.unpersist()
     return stored
@@ -129,7 +138,7 @@ def change_events_product_master(spark: SparkSession, src_dir: str,
     history = H.scd1_history(app, bk, tracked, key)
     events = H.scd1_change_events(app, bk, tracked, history, key, "product_master")
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
-    wh.append(CHANGE_EVENTS, events)
+    log_change_events(wh, "product_master", events)
     return wh.read(CHANGE_EVENTS).select(*events.columns)
 
 

@@ -85,14 +85,14 @@ def _plan_replay(spark: SparkSession, src_dir: str, grain: list[str] | None,
     final = L.replay_replace_period(issues, "month", "extract_date", grain).drop("extract_date")
     wh = _warehouse(spark, warehouse_root)
     wh.overwrite_partitions(PLAN_TABLE, final, ["month"])
-    per_issue = (issues.where(F.col("month") != F.lit(UNKNOWN_DATE))
-                 .groupBy("extract_date")
-                 .agg(F.max("created_timestamp").alias("load_ts"),
-                      F.max("month").alias("__period")))
-    loaded = issues.join(F.broadcast(per_issue), "extract_date").where(
-        F.col("month") == F.col("__period")).groupBy("extract_date").agg(
-        F.count(F.lit(1)).alias("records_processed"))
-    wh.append(CONTROL_LOG, batch_control_rows(per_issue.join(loaded, "extract_date"), PLAN_TABLE))
+    # An issue without a readable month loads nothing, and is logged with 0 records.
+    known = F.when(F.col("month") != F.lit(UNKNOWN_DATE), F.col("month"))
+    per_month = issues.groupBy("extract_date", known.alias("__month")).agg(
+        F.max("created_timestamp").alias("load_ts"), F.count("*").alias("__rows"))
+    per_issue = per_month.groupBy("extract_date").agg(
+        F.max("load_ts").alias("load_ts"),
+        F.coalesce(F.max_by("__rows", "__month"), F.lit(0)).alias("records_processed"))
+    wh.append(CONTROL_LOG, batch_control_rows(per_issue, PLAN_TABLE))
     columns = [c for c in issues.columns if c != "extract_date"]
     issues.unpersist()
     return wh.read(PLAN_TABLE).select(*columns)
@@ -146,7 +146,7 @@ def actuals_complete_load(spark: SparkSession, src_dir: str,
     A line is known by a digest of its raw values, stored beside it; lines that
     the stored fact holds are not loaded again. So a load that stopped, or a
     batch that comes again or in parts, neither loses nor doubles a line. Each
-    batch with new lines gets one control-log row, taken from the stored fact.
+    batch gets one control-log row with its new lines in the stored fact, if only 0.
     """
     wh = _warehouse(spark, warehouse_root)
     raw = read_source(spark, src_dir, ACTUALS_TABLE)
@@ -161,8 +161,9 @@ def actuals_complete_load(spark: SparkSession, src_dir: str,
     wh.append(ACTUALS_TABLE, keyed.withColumn(ACTUALS_PARTITION, month_start("transactiondate")),
               [ACTUALS_PARTITION])
     stored = wh.read(ACTUALS_TABLE)
-    batches = stored.groupBy(F.col("created_timestamp").alias("load_ts")).agg(
-        F.count("*").alias("records_processed"))
+    added = stored.groupBy(F.col("created_timestamp").alias("load_ts")).agg(F.count("*").alias("records_processed"))
+    batches = times.select(F.col("__load").alias("load_ts")).join(added, "load_ts", "full_outer").fillna(
+        0, ["records_processed"])
     if (log := wh.read_or_none(CONTROL_LOG)) is not None:
         logged = log.where(F.col("table_name") == ACTUALS_TABLE).select(F.col("load_start_datetime").alias("load_ts"))
         batches = batches.join(logged, "load_ts", "left_anti")

@@ -11,6 +11,7 @@ is a double, so totals do not depend on the order rows are added in.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -162,7 +163,7 @@ def plan_vs_actual_monthly(spark: SparkSession, src_dir: str) -> DataFrame:
         month_start("txn_date").alias("month"), "statecode", "sku").agg(
         F.sum("volume").cast("bigint").alias("actual_cases"))
     p, a = plan.alias("p"), actual.alias("a")
-    cond = ((F.col("p.month") == F.col("a.month")) & (F.col("p.statecode") == F.col("a.statecode"))
+    cond = ((F.col("p.month") == F.col("a.month")) & F.col("p.statecode").eqNullSafe(F.col("a.statecode"))
             & F.col("p.sku").eqNullSafe(F.col("a.sku")))
     joined = p.join(a, cond, "full_outer")
     plan_cases = F.col("p.plan_cases").cast("double")
@@ -332,8 +333,10 @@ def plan_restatement_diff(spark: SparkSession, src_dir: str) -> DataFrame:
 
     new, old = side("__new", "new_qty"), side("__old", "old_qty")
     keys = ["month", "issue_date", "statecode", "skucode"]
-    marked = new.withColumn("__n", F.lit(True)).join(
-        old.withColumn("__o", F.lit(True)), keys, "full_outer")
+    n, o = new.withColumn("__n", F.lit(True)).alias("n"), old.withColumn("__o", F.lit(True)).alias("o")
+    same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in keys])
+    marked = n.join(o, same, "full_outer").select(
+        *[F.coalesce(f"n.{c}", f"o.{c}").alias(c) for c in keys], "__n", "__o", "new_qty", "old_qty")
     kind = (F.when(F.col("__o").isNull(), "added").when(F.col("__n").isNull(), "dropped")
             .when(~F.col("new_qty").eqNullSafe(F.col("old_qty")), "changed"))
     return marked.withColumn("change_type", kind).where(F.col("change_type").isNotNull()).select(
@@ -451,7 +454,7 @@ SELECT coalesce(p.month, a.month) AS month, coalesce(p.statecode, a.statecode) A
        CAST(p.plan_cases AS DOUBLE) AS plan_cases, a.actual_cases,
        CAST(CAST(a.actual_cases AS DECIMAL(38,12)) - p.plan_cases AS DOUBLE) AS gap
 FROM plan p FULL OUTER JOIN actual a
-  ON p.month = a.month AND p.statecode = a.statecode AND p.sku IS NOT DISTINCT FROM a.sku
+  ON p.month = a.month AND p.statecode IS NOT DISTINCT FROM a.statecode AND p.sku IS NOT DISTINCT FROM a.sku
 """
 
 YTD_SALES_SCORECARD_SQL = f"""
@@ -548,7 +551,7 @@ SELECT coalesce(n.month, o.month) AS month, coalesce(n.issue_date, o.issue_date)
             ELSE 'changed' END AS change_type,
        CAST(o.qty AS DOUBLE) AS old_qty, CAST(n.qty AS DOUBLE) AS new_qty
 FROM n FULL OUTER JOIN o
-  ON n.month = o.month AND n.issue_date = o.issue_date AND n.statecode = o.statecode
+  ON n.month = o.month AND n.issue_date = o.issue_date AND n.statecode IS NOT DISTINCT FROM o.statecode
  AND n.skucode = o.skucode
 WHERE o.month IS NULL OR n.month IS NULL OR n.qty IS DISTINCT FROM o.qty
 """

@@ -1,13 +1,16 @@
 """Readers for raw sources: stored snapshots, JDBC tables and CSV sheets.
 
-Paths, URLs and credentials are always arguments. The JDBC reader exposes
-the partition column and bounds so a large table is read by many tasks in
-parallel ranges instead of over one connection.
+Paths, URLs and credentials are always arguments. A large database table is
+read by many tasks, each over its own connection, in ranges of about as many
+rows, however unevenly the values of the range column lie.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def source_path(src_dir: str, name: str) -> str:
@@ -20,32 +23,42 @@ def read_source(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(src_dir, name))
 
 
+def range_predicates(column: str, starts: list) -> list[str]:
+    """SQL conditions that part a table by ``column``; every row, also with NULL, meets just one.
+
+    ``starts`` holds the first value of each range in order. Ranges that would
+    start with the same value are one.
+    """
+    def literal(value) -> str:
+        return str(value) if isinstance(value, (int, float, Decimal)) else "'" + str(value).replace("'", "''") + "'"
+    cuts = [literal(v) for v in sorted(set(starts))[1:]]
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
-              partition_column: str | None = None, lower_bound=None, upper_bound=None,
-              num_partitions: int | None = None, fetch_size: int = 10_000,
+              range_column: str | None = None, ranges: int = 1, fetch_size: int = 10_000,
               custom_schema: str | None = None) -> DataFrame:
-    """Read a database table; with a partition column, in parallel ranges.
+    """Read a database table; with a range column, in parallel ranges of equal row count.
 
-    The partition column may be numeric, a date or a timestamp; bounds only
-    set the range stride, no row is filtered by them. ``custom_schema``
+    The database itself finds where the ranges start, by ``NTILE`` over the column (a number,
+    date, timestamp or text), so one with an index answers without reading the rows. ``custom_schema``
     (DDL such as ``"CompanyCode BIGINT, extracted_at TIMESTAMP"``) fixes the
-    Spark types of the named columns. Filters and projections applied to
-    the result are pushed into the generated SQL, so only needed rows and
-    columns travel.
+    Spark types of the named columns. Filters and projections applied to the result are
+    pushed into the generated SQL, so only needed rows and columns travel.
     """
-    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
-              .option("fetchsize", str(fetch_size)))
-    if custom_schema:
-        reader = reader.option("customSchema", custom_schema)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column is not None:
-        if lower_bound is None or upper_bound is None or not num_partitions:
-            raise ValueError("a partitioned JDBC read needs bounds and a partition count")
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
-                  .option("numPartitions", str(num_partitions)))
-    return reader.load()
+    options = {"fetchsize": str(fetch_size), **(properties or {})}
+    typed = options | ({"customSchema": custom_schema} if custom_schema else {})
+    if range_column is None or ranges <= 1:
+        return spark.read.jdbc(url, table, properties=typed)
+    starts = (f"(SELECT MIN(range_value) AS range_start FROM (SELECT {range_column} AS range_value, "
+              f"NTILE({ranges}) OVER (ORDER BY {range_column}) AS range_number FROM {table} "
+              f"WHERE {range_column} IS NOT NULL) numbered GROUP BY range_number) starts")
+    found = spark.read.jdbc(url, starts, properties=options).select(F.col("range_start")).collect()
+    return spark.read.jdbc(url, table, predicates=range_predicates(range_column, [r[0] for r in found]),
+                           properties=typed)
 
 
 # Cells as delivered: an unquoted empty one is NULL (the NUL character stands for it), a quoted one is empty text.

@@ -187,19 +187,22 @@ class Warehouse:
     # -- writing -------------------------------------------------------------
 
     @staticmethod
-    def _writer(df: DataFrame, partition_by: list[str] | tuple[str, ...] | None):
+    def _writer(df: DataFrame, partition_by: list[str] | tuple[str, ...] | None, gather: bool = True):
         """Rows of a partition meet before the write, in few files of even size.
 
         The hint lets adaptive execution split a large partition over tasks.
         """
+        if partition_by and not gather:
+            return df.write.partitionBy(*partition_by)
         if partition_by:
             return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
         return df.write
 
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-                  bucket_by: str | None = None, buckets: int = 64) -> None:
+                  bucket_by: str | None = None, buckets: int = 64, gather: bool = True) -> None:
         """Replace the whole table with ``df``, which may read the table.
 
+        Without ``gather`` every task writes its rows itself, which suits few partitions.
         Tables that are bucketed by the same column into as many buckets are joined on it
         without a shuffle. That is a property of names, so it takes a database.
         """
@@ -212,7 +215,7 @@ class Warehouse:
              .format("parquet").saveAsTable(written))
             self.spark.sql(f"DROP TABLE {written}")
         else:
-            self._writer(df, partition_by).parquet(path)
+            self._writer(df, partition_by, gather).parquet(path)
         self._keep_layout(path, layout)
         self._move_name(name)
 
