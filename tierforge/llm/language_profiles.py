@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 GRAM = 3
 PROFILE_SIZE = 400
 UNKNOWN = "und"
-# Texts are counted in pieces of so many characters, so a very long one fits in memory.
+# Texts are counted in pieces of about so many characters, so a very long one fits in memory.
 PIECE = 1 << 20
 
 
@@ -31,6 +31,17 @@ def _letters() -> np.ndarray:
     return np.array([c if chr(c).isalpha() else 0 for c in range(0x110000)], np.int64)
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """Parts of PIECE characters, and more where that would cut a word."""
+    start = 0
+    while start < len(text):
+        end = start + PIECE
+        while end < len(text) and text[end - 1].isalpha() and text[end].isalpha():
+            end += 1
+        yield text[start:end]
+        start = end
+
+
 def grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of the letter n-grams of a text.
 
@@ -38,8 +49,8 @@ def grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     Three code points of 21 bits make one code.
     """
     codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for start in range(0, len(text or ""), PIECE):
-        piece = text[start:start + PIECE].lower().encode("utf-32-le", "surrogatepass")
+    for part in _pieces(text or ""):
+        piece = part.lower().encode("utf-32-le", "surrogatepass")
         letters = _letters()[np.frombuffer(piece, np.uint32)]
         letters = np.concatenate(([0], letters, [0]))
         letters = letters[(letters > 0) | np.concatenate(([True], letters[:-1] > 0))]
@@ -74,8 +85,8 @@ def language_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFram
     return (labelled.where("lang is not null and text is not null").select("lang", "text")
             .mapInArrow(_count, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-            .withColumn("place", F.row_number().over(by_use) - 1).where(F.col("place") < size)
-            .select("lang", "gram", "place"))
+            .withColumn("number", F.row_number().over(by_use)).where(F.col("number") <= size)
+            .select("lang", "gram", (F.col("number") - 1).alias("place")))
 
 
 class Profiles:

@@ -5,8 +5,9 @@ length). Their distribution is sketched per language and source with
 mergeable KLL quantile sketches; a document is rejected when a signal lies
 far outside what is usual for its own group. What is usual is read from the
 lower half of the sketch, which junk does not reach until it is half of the
-group, and a source may not stray far from its language. Groups too small for
-quantiles take the merged sketch of their language, or of the whole table.
+group, and a source may not stray far from its language. The smaller a group is,
+the more its cutoffs lean on the merged sketch of its language, and those of a
+small language on that of the whole table.
 Fixed rules reject only texts that are too short or mostly repetition.
 """
 
@@ -40,8 +41,8 @@ SPREADS = 20.0
 SOURCE_SPREADS = 1.5
 # Characters left out of the mean word length: one link makes no text unusual.
 ONE_LONG_WORD = 40
-# Groups with fewer documents use the sketch of their language, then of all.
-MIN_GROUP = 200
+# A group of so many documents counts as much as the wider one it belongs to.
+EVEN_GROUP = 100
 
 SIGNALS_TYPE = ("struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,"
                 "n_repeat_words:bigint,n_lines:bigint,n_capitals:bigint,n_exclaims:bigint>")
@@ -115,6 +116,12 @@ def _usual(sketch: Column, least: float, times: float = 1.0) -> Column:
     return median + times * SPREADS * F.greatest(median - low, F.lit(least))
 
 
+def _blended(group: str, own: Column, wider: Column) -> Column:
+    """The cutoff of a group, drawn to that of the wider group the fewer documents it has."""
+    n = F.col(f"{group}.n")
+    return (n * own + EVEN_GROUP * wider) / (n + EVEN_GROUP)
+
+
 def thresholds(measured: DataFrame, signals: str) -> DataFrame:
     """Largest usual value of each signal, one row per language and source.
 
@@ -140,9 +147,10 @@ def thresholds(measured: DataFrame, signals: str) -> DataFrame:
     chosen = (g.join(lang, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(all_)))
     out = [F.col("g.lang").alias("lang"), F.col("g.source").alias("source")]
     for name, least in RULES.items():
-        wide = F.when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{name}")).otherwise(F.col(f"a.{name}"))
-        own = F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{name}")).otherwise(wide)
-        out.append(F.least(_usual(own, least), _usual(wide, least, SOURCE_SPREADS)).alias(name))
+        def wide(times: float) -> Column:
+            return _blended("l", _usual(F.col(f"l.{name}"), least, times), _usual(F.col(f"a.{name}"), least, times))
+        own = _blended("g", _usual(F.col(f"g.{name}"), least), wide(1.0))
+        out.append(F.least(own, wide(SOURCE_SPREADS)).alias(name))
     at = scratch_path(spark, "quality-thresholds")
     chosen.select(*out).write.parquet(at)
     return spark.read.parquet(at)
@@ -150,18 +158,19 @@ def thresholds(measured: DataFrame, signals: str) -> DataFrame:
 
 def _judged(measured: DataFrame, signals: str, verdict: str) -> DataFrame:
     """``measured`` with the verdict column: null-safe join with its group's thresholds."""
+    group, usual = free_name(measured, "group"), free_name(measured, "usual")
     limits = size_checked_broadcast(thresholds(measured, signals).select(
-        F.struct("lang", "source").alias("__group"), F.struct(*RULES).alias("__limits")))
+        F.struct("lang", "source").alias(group), F.struct(*RULES).alias(usual)))
     values = _values(signals)
     values["word_length"] -= ONE_LONG_WORD / F.greatest(F.col(signals).n_words, F.lit(1))
     unusual = F.lit(False)
     for name in RULES:
-        unusual = unusual | F.coalesce(values[name] > F.col(f"__limits.{name}"), F.lit(False))
+        unusual = unusual | F.coalesce(values[name] > F.col(f"{usual}.{name}"), F.lit(False))
     base_failed = _failed_fixed_rules(signals)
-    return (measured.join(limits, F.struct("lang", "source").eqNullSafe(F.col("__group")), "left")
+    return (measured.join(limits, F.struct("lang", "source").eqNullSafe(F.col(group)), "left")
             .withColumn(verdict, F.struct(base_failed.alias("base_failed"),
                                           (~base_failed & ~unusual).alias("kept")))
-            .drop("__group", "__limits"))
+            .drop(group, usual))
 
 
 def score_quality(documents: DataFrame) -> DataFrame:

@@ -134,10 +134,10 @@ def with_secrets(documents: DataFrame, name: str, ledger_path: str) -> DataFrame
     repeated rows share one blob and one scan. Starts and ends are code points.
     """
     found = findings_of(scan_new(documents.select("text"), ledger_path))
-    blob = free_name(documents, "blob")
+    blob, scanned = free_name(documents, "blob"), free_name(documents, "scanned")
     return (documents.withColumn(blob, F.sha2(_content(F.col("text")), 256))
-            .join(found.select(F.col("blob").alias("__found"), F.col("findings").alias(name)),
-                  F.col(blob) == F.col("__found"), "left").drop(blob, "__found"))
+            .join(found.select(F.col("blob").alias(scanned), F.col("findings").alias(name)),
+                  F.col(blob) == F.col(scanned), "left").drop(blob, scanned))
 
 
 def mask_secrets(documents: DataFrame, ledger_path: str | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each source gets a target number of words. A document is first taken as many
 whole times as its source's target covers; what is left of the target is a
-sample without replacement: documents are ranked by their random odds divided
+sample without replacement, in which longer documents have better odds, as they show
+a model more context: documents are ranked by their random odds divided
 by their inclusion odds and taken in that order until the words are reached.
 
 The cut in that order is found from sums per range of ranks, narrowed three
@@ -96,14 +97,15 @@ def with_copies(documents: DataFrame, name: str, seed: int = 0, weight: str | No
     source of its own. The random part of a document's rank is a hash of its
     id and text, so reruns agree and rows repeated in full go together.
 
-    A document's odds in the sample grow with the column ``weight``; null counts
-    as 1, and documents of weight 0 come last. Without it all odds in a source
-    are equal, and the sample is a simple random one.
+    A document's odds in the sample are in proportion to the column ``weight``; null counts
+    as 1, and documents of weight 0 come last. Without it they are in proportion to the
+    logarithm of the size, so a text of 1000 words has three times the odds of one of 10.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     identity = ("doc_id", "text")
-    favour = F.greatest(F.coalesce(F.col(weight).cast("double"), F.lit(1.0)), F.lit(0.0)) if weight else F.lit(1.0)
+    favour = (F.greatest(F.coalesce(F.col(weight).cast("double"), F.lit(1.0)), F.lit(0.0)) if weight
+              else F.log2(size + F.lit(1.0)))
     at = scratch_path(spark, "mix-sizes")
     (documents.select("source", size.alias("size"), favour.alias("favour"), F.xxhash64(*identity).alias("identity"))
      .where("size > 0").write.parquet(at))
@@ -121,28 +123,29 @@ def with_copies(documents: DataFrame, name: str, seed: int = 0, weight: str | No
      .write.parquet(sources_at))
     sources = spark.read.parquet(sources_at)
 
+    own, key, taken = (free_name(documents, n) for n in ("own_source", "source_key", "sampled_row"))
+
     def joined(rows: DataFrame, side: DataFrame) -> DataFrame:
-        side = size_checked_broadcast(side.select(F.struct("source").alias("__key"),
-                                                  F.struct("*").alias("__source")))
-        return rows.join(side, F.struct(rows["source"]).eqNullSafe(F.col("__key")), "left")
+        side = size_checked_broadcast(side.select(F.struct("source").alias(key), F.struct("*").alias(own)))
+        return rows.join(side, F.struct(rows["source"]).eqNullSafe(F.col(key)), "left")
 
     def odds(share: Column, favour: Column) -> Column:
         return F.least(F.greatest(F.coalesce(share * favour, F.lit(0.0)), F.lit(1e-12)), F.lit(1.0))
 
     sampled = sources.where("rest > 0")
-    ranked = joined(sized, sampled).where("__source is not null").select(
-        "source", "size", _rank(odds(F.col("__source.share"), F.col("favour")), seed, "identity").alias("rank"))
+    ranked = joined(sized, sampled).where(F.col(own).isNotNull()).select(
+        "source", "size", _rank(odds(F.col(f"{own}.share"), F.col("favour")), seed, "identity").alias("rank"))
     cuts = _cuts(ranked, sampled)
     plan = sources.join(cuts.select(F.struct("source").alias("key"), "cut"),
                         F.struct("source").eqNullSafe(F.col("key")), "left").drop("key")
-    own = F.col("__source")
-    rank = _rank(odds(own.share, F.col("__favour")), seed, "__identity")
-    copies = F.when(F.col("__size") > 0,
-                    own.whole + F.coalesce(rank < own.cut, F.lit(False)).cast("int")).otherwise(0)
-    return (joined(documents.withColumns({"__size": size, "__favour": favour, "__identity": F.xxhash64(*identity)}), plan)
-            .withColumn(name, F.struct(F.col("__size").alias("size"), own.source_size.alias("source_size"),
-                                       own.target.alias("target"), copies.alias("copies")))
-            .drop("__size", "__favour", "__identity", "__key", "__source"))
+    row, source = F.col(taken), F.col(own)
+    rank = _rank(odds(source.share, row.favour), seed, f"{taken}.identity")
+    copies = F.when(row.size > 0, source.whole + F.coalesce(rank < source.cut, F.lit(False)).cast("int")).otherwise(0)
+    drawn = F.struct(size.alias("size"), favour.alias("favour"), F.xxhash64(*identity).alias("identity"))
+    return (joined(documents.withColumn(taken, drawn), plan)
+            .withColumn(name, F.struct(row.size.alias("size"), source.source_size.alias("source_size"),
+                                       source.target.alias("target"), copies.alias("copies")))
+            .drop(taken, key, own))
 
 
 def mixed(documents: DataFrame, seed: int = 0) -> DataFrame:

@@ -13,6 +13,9 @@ DataFrame functions.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,7 +84,12 @@ def _one_of(words: list[str]) -> str:
 
 _GIVEN = _one_of([n for names in GIVEN_NAMES.values() for n in names])
 # After the given name perhaps an initial; surnames such as Norton, O'Neil, McLean and Smith-Jones.
-_NAMES = rf"{_GIVEN} (?:\p{{Lu}}\. )?\p{{Lu}}(?:\p{{Ll}}+|['’]\p{{Lu}}\p{{Ll}}+)(?:-?\p{{Lu}}\p{{Ll}}+)*"
+# Repeated parts give nothing back, so that a name of any length is matched without recursion.
+_PART = r"\p{Lu}\p{Ll}++"
+_NAMES = (rf"{_GIVEN} (?:\p{{Lu}}\. )?\p{{Lu}}(?:\p{{Ll}}++|['’]{_PART})(?:{_PART})*+"
+          rf"(?:-(?:{_PART})++(?!\p{{L}}))*+")
+# Attempts in which a surrogate has the very form of its entity.
+FORM_ATTEMPTS = 4
 # Card numbers of other lengths than 16 digits count only with a valid check digit.
 _OTHER_CARD = (r"(?:[3-6]\d{12,14}|[3-6]\d{16,18}|[3-6]\d{3}[ -]\d{6}[ -]\d{4,5}"
                r"|[3-6]\d{3}(?:[ -]\d{4}){2}[ -]\d{1,3}|[3-6]\d{3}(?:[ -]\d{4}){3}[ -]\d{1,3})")
@@ -162,19 +170,25 @@ def _syllables(script: str, digest: Column, attempt: Column) -> Column:
 
 
 def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
-    """The replacement that an entity draws at an attempt."""
+    """The replacement that an entity draws at an attempt.
+
+    Short forms may have more entities than values. After FORM_ATTEMPTS, addresses
+    and phone numbers therefore get longer with each attempt.
+    """
     digest = _digest(key, entity, attempt)
+    more = F.substring(digest, F.lit(41), F.greatest(attempt - FORM_ATTEMPTS + 1, F.lit(0)))
+    letters, digits = F.translate(more, "0123456789", "ghijklmnop"), F.translate(more, "abcdef", "012345")
     reshaped = _reshaped(entity, digest)
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)),
                                       lambda i: (_number(digest, i, 254) + 1).cast("string")), ".")
     ending = F.substring_index(entity, ".", -1)
     country = F.regexp_extract(entity, r"^(?:\+\d{1,3}|\(?0)?", 0)
     return (F.when(kind == "email", F.concat(
-                F.substring(reshaped, F.lit(1), F.char_length(entity) - F.char_length(ending)), ending))
+                letters, F.substring(reshaped, F.lit(1), F.char_length(entity) - F.char_length(ending)), ending))
             .when(kind == "ip", octets)
             .when(kind == "card", _with_check_digit(reshaped))
             .when(kind == "phone", F.concat(country, F.substring(
-                reshaped, F.char_length(country) + 1, F.char_length(entity))))
+                reshaped, F.char_length(country) + 1, F.char_length(entity)), digits))
             .otherwise(_named(entity, digest, attempt)))
 
 
@@ -228,7 +242,7 @@ def with_surrogates(documents: DataFrame, key: str, name: str) -> DataFrame:
     it is not counted. A null text stays null and has none. Copies and repeated rows change alike:
     new texts are looked up by a hash of the old one.
     """
-    text_key = free_name(documents, "text_key")
+    text_key, made = free_name(documents, "text_key"), free_name(documents, "made")
     text = F.col("text")
     hits = F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))
     found = _stored(documents.where(text.rlike(_HINT)).select(F.sha2("text", 256).alias("found_key"), hits.alias("entities"),
@@ -255,14 +269,18 @@ def with_surrogates(documents: DataFrame, key: str, name: str) -> DataFrame:
         with_new_surnames(gap), F.coalesce(F.get("new", i).surrogate, F.lit("")))), "")
     changed = _stored(found.join(replaced, "found_key").select(
         "found_key", joined.alias("new_text"), F.col("n_new").cast("int").alias("replaced")), "entity-replaced")
-    return (documents.withColumn(text_key, F.sha2("text", 256))
-            .join(changed, F.col(text_key) == F.col("found_key"), "left")
-            .withColumn("text", F.coalesce("new_text", "text"))
-            .withColumn(name, F.coalesce("replaced", F.lit(0)))
-            .drop(text_key, "found_key", "new_text", "replaced"))
+    changed = changed.select(F.col("found_key").alias(text_key), F.struct("new_text", "replaced").alias(made))
+    return (documents.withColumn(text_key, F.sha2("text", 256)).join(changed, text_key, "left")
+            .withColumn("text", F.coalesce(f"{made}.new_text", "text"))
+            .withColumn(name, F.coalesce(f"{made}.replaced", F.lit(0))).drop(text_key, made))
 
 
-def surrogates_of_documents(spark: SparkSession, src_dir: str, key: str = "change-me") -> DataFrame:
-    """Every document's text with surrogates for personal data, and how many there are."""
+def surrogates_of_documents(spark: SparkSession, src_dir: str, key: str | None = None) -> DataFrame:
+    """Every document's text with surrogates for personal data, and how many there are.
+
+    Without ``key`` it is taken from the environment variable SURROGATE_KEY or, if that is
+    not set, drawn for this run alone: its surrogates then differ from those of other runs.
+    """
+    key = key or os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
     documents = spark.read.parquet(f"{src_dir}/documents.parquet").select("doc_id", "text")
     return with_surrogates(documents, key, "n_replaced")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 # How the vocabulary's tokens were cut: contractions, words, numbers, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+# White space as PATTERN has it, in runs of a length that its matching may not survive.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 RULES = ("first", "last", "largest")
 
 SECTIONS_TYPE = ("struct<n_tokens:bigint,sections:array<struct<"
@@ -63,6 +66,22 @@ def attribute(ends: np.ndarray, bounds: np.ndarray, rule: str) -> tuple[np.ndarr
     return np.bincount(owner, minlength=n), np.bincount(owner[crossing], minlength=n)
 
 
+def encode(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text of any kind.
+
+    The tokenizer's pattern fails on very long white space. PATTERN takes such a run, but for
+    its last character if a word follows, as one piece. So it is cut out and encoded
+    as that piece, and the tokens are the same.
+    """
+    tokens, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        tokens += tokenizer.encode_ordinary(text[start:run.start()])
+        tokens += tokenizer._encode_single_piece(text[run.start():end])
+        start = end
+    return tokens + tokenizer.encode_ordinary(text[start:])
+
+
 def _count(vocabulary: Broadcast, rule: str) -> Callable[[pa.Array, pa.Array], pa.Array]:
     def count(texts: pa.Array, lengths: pa.Array) -> pa.Array:
         tokenizer, length = _encoding(vocabulary.value)
@@ -70,7 +89,7 @@ def _count(vocabulary: Broadcast, rule: str) -> Callable[[pa.Array, pa.Array], p
         for text, own in zip(texts, lengths, strict=True):
             text = text.as_py() or ""
             data = text.encode()
-            size = length[tokenizer.encode_ordinary(text)] if text else np.zeros(0, np.int64)
+            size = length[encode(tokenizer, text)] if text else np.zeros(0, np.int64)
             # Sections end at code points; tokens at bytes.
             places = np.cumsum(np.array(own.as_py() or [], np.int64))
             places = np.unique(np.append(places[(places > 0) & (places < len(text))], len(text)))

@@ -19,7 +19,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.operators.lookup import size_checked_broadcast
@@ -31,8 +31,8 @@ CUTOFF = 0.3
 SHORTEST, LONGEST = 4, 8
 # A term's texts must be toxic at least this often.
 PURITY = 0.5
-# The lexicon keeps the strongest terms and exception phrases up to these numbers.
-MOST_TERMS, MOST_PHRASES = 20_000, 20_000
+# Every task holds the lexicon, so one with more terms or phrases than this is refused.
+LARGEST_LEXICON = 1_000_000
 # Terms counted in one task before their counts are handed on.
 HELD_TERMS = 300_000
 
@@ -138,6 +138,16 @@ class Lexicon:
         return out
 
 
+def _collected(chosen: DataFrame) -> list[Row]:
+    """The chosen terms, once their number is known to fit in memory."""
+    chosen = chosen.persist()
+    if (n := chosen.count()) > LARGEST_LEXICON:
+        raise ValueError(f"{n} terms or phrases are too many for a lexicon that every task holds")
+    rows = chosen.collect()
+    chosen.unpersist()
+    return rows
+
+
 def _strongest(counts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
     """Terms whose link to toxic texts is no accident among so many, with their log-odds.
 
@@ -151,8 +161,7 @@ def _strongest(counts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
                  + F.when(b > 0, b * F.log(F.greatest(b, F.lit(1)) / (n * (1 - share)))).otherwise(0.0))
     candidates = counts.count()
     least = 2 * math.log(20 * max(candidates, 1))
-    rows = (counts.where((a > 0) & (a >= PURITY * n)).withColumn("ratio", ratio).where(F.col("ratio") > least)
-            .orderBy(F.desc("ratio"), "term").limit(MOST_TERMS).collect())
+    rows = _collected(counts.where((a > 0) & (a >= PURITY * n) & (ratio > least)))
     found = {r.term: (r.toxic, r.clean) for r in rows}
     for term in sorted(found, key=lambda t: (len(t), t)):
         for n in range(SHORTEST + 1, len(term)):
@@ -203,10 +212,13 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> tuple[Lexicon, list[float]]:
-    """Lexicon and score per step from (text, toxic 0/1); copies of a text count once."""
+    """Lexicon and score per step from (text, toxic 0/1).
+
+    Copies of a text count once, as toxic if at least half of their labels say so.
+    """
     context = labelled.sparkSession.sparkContext
-    texts = _stored(labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-                    .withColumn("key", F.md5("text")).dropDuplicates(["key"]).drop("key"), "toxicity-texts")
+    texts = _stored(labelled.where("toxic in (0, 1)").groupBy(F.md5("text").alias("key")).agg(
+        F.first("text").alias("text"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")).drop("key"), "toxicity-texts")
     per_class = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = per_class.get(1, 0), per_class.get(0, 0)
     if not toxic or not clean:
@@ -218,9 +230,8 @@ def train(labelled: DataFrame) -> tuple[Lexicon, list[float]]:
 
     weights = _strongest(_stored(counted(_terms), "toxicity-terms"), toxic, clean)
     lexicon = context.broadcast(Lexicon(weights))
-    harmless = (counted(lambda words: lexicon.value.phrases(words))
-                .where("clean >= 3 and clean > 4 * toxic")
-                .orderBy(F.desc("clean"), "term").limit(MOST_PHRASES).collect())
+    harmless = _collected(counted(lambda words: lexicon.value.phrases(words))
+                          .where("clean >= 3 and clean > 4 * toxic"))
     final = Lexicon(weights, frozenset(r.term for r in harmless))
     steps = F.arrow_udf(_steps(context.broadcast(final)), "int")
     counts = texts.groupBy(steps("text").alias("step")).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
