@@ -6,13 +6,14 @@ All names, addresses and numbers below are made up for the tests.
 from __future__ import annotations
 
 import base64
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tierforge.llm import (language_profiles, quality_rules, secret_ledger, source_mix, surrogates, token_sections,
-                           toxicity)
+from tierforge.llm import (language_profiles, lattice_score, quality_rules, secret_ledger, source_mix, surrogates,
+                           token_sections, toxicity)
 
 
 def test_names_of_any_length(spark):
@@ -114,3 +115,16 @@ def test_labels_of_copies_are_averaged(spark):
     scores = [r.score for r in toxicity.with_toxicity(docs, *models[0], "score").collect()]
     assert scores[0] > 0.9 and max(scores[1:]) < 0.1
     assert toxicity.with_toxicity(docs, *toxicity.train(labelled.limit(0)), "score").count() == 3
+
+
+def test_nine_languages_have_a_model_each(spark):
+    rows = [(lang * 40 + i, f"w{lang}a w{lang}b w{lang}c", f"l{lang}", i == 0) for lang in range(9) for i in range(40)]
+    rows.append((999, "rare words", "l9", False))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, held_out boolean")
+    _, learned = lattice_score._with_language(docs)
+    assert sorted(learned) == [1] + [39] * 9
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], lattice_score.VOCABULARY_FILE), "rb") as file:
+        found = lattice_score.score_texts(docs, file.read())
+    scores = [r.score for r in found.where("held_out").collect()]
+    # All languages are as common, so the ninth is scored like the first.
+    assert len(scores) == 9 and max(scores) - min(scores) < 0.05

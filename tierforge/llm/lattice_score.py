@@ -34,10 +34,10 @@ from pyspark.sql import functions as F
 from tierforge.llm.text import SPACES, blocks
 from tierforge.session import scratch_path
 
-# Words that every task holds, the most frequent ones; at most 16 bytes each and 8 per language.
-HEAD_WORDS = 500_000
-# Languages with a model of their own, the most common ones; all others share one.
-LANGUAGES = 7
+# Words that every task holds, the most frequent ones; fewer if their scores in all languages are too many.
+HEAD_WORDS, HEAD_SCORES = 500_000, 4_000_000
+# A language with at least one in so many training texts has a model of its own; the others share one.
+OWN_MODEL_ONE_IN = 200
 SMOOTHING = 0.1
 # Weight of the vocabulary's own scores against the counts of pieces.
 PRIOR_PIECES = 1000.0
@@ -374,9 +374,10 @@ def _least_frequent(words: DataFrame, most: int) -> int:
 def _with_language(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """``texts`` with the number of its language's model, -1 if held out; and texts learned from per model."""
     learned = texts.where(~F.col("held_out"))
+    total = learned.count()
     common = (learned.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n"))
-              .orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect())
-    other = learned.count() - sum(row.n for row in common)
+              .where(F.col("n") * OWN_MODEL_ONE_IN >= total).orderBy(F.desc("n"), "lang").collect())
+    other = total - sum(row.n for row in common)
     number = F.lit(len(common))
     for i, row in enumerate(common):
         number = F.when(F.col("lang") == row.lang, i).otherwise(number)
@@ -430,7 +431,7 @@ def score_texts(documents: DataFrame, vocabulary: bytes) -> DataFrame:
         log10 = F.log10 if isinstance(uses, Column) else np.log10
         return log10((uses + SMOOTHING) / (tokens + SMOOTHING * (kinds + 1)))
 
-    frequent = words.where(F.col("uses") >= _least_frequent(words, HEAD_WORDS)).toArrow()
+    frequent = words.where(F.col("uses") >= _least_frequent(words, min(HEAD_WORDS, HEAD_SCORES // languages))).toArrow()
     keys = frequent.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     n = frequent.column("uses").to_numpy()[order]
