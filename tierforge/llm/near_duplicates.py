@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierforge.llm.text import SPACES, Block, blocks, mix
@@ -35,8 +35,11 @@ HASHES = BANDS * ROWS
 # which a pair is dropped. A pair at the threshold is dropped about as rarely.
 STEPS = (25, 50, 75, 100, HASHES)
 TOLERANCE = 1e-6
-# Texts of one bucket that are compared in one task.
+# Texts of one bucket, and their bytes, in one block; a task compares two blocks.
 BUCKET_BLOCK = 1024
+BUCKET_BYTES = 32 << 20
+# Tasks that share the rows of one large group.
+GROUP_PARTS = 64
 # Pairs compared at once.
 PAIR_BLOCK = 1 << 18
 
@@ -218,7 +221,7 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
 def distinct_texts(numbered: DataFrame) -> DataFrame:
     """One row per different text: its smallest row number, its copies and its signature."""
     return _stored(numbered.groupBy("text_key").agg(
-        F.min("row_id").alias("text_id"), F.count("*").alias("copies"),
+        F.min("row_id").alias("text_id"), F.count("*").alias("copies"), F.min("n_bytes").alias("n_bytes"),
         F.min("signature").alias("signature")), "near-texts")
 
 
@@ -229,18 +232,18 @@ def similar_texts(texts: DataFrame, numbered: DataFrame) -> DataFrame:
     counted in one bucket only. ``linked`` counts documents, ``tied_to`` is the
     smallest text connected to it in that bucket.
     """
-    signed = texts.where("signature is not null").select("text_id", "copies", "signature")
-    bands = signed.select("text_id", F.posexplode(F.array(*[
+    signed = texts.where("signature is not null")
+    bands = signed.select("text_id", "n_bytes", F.posexplode(F.array(*[
         F.xxhash64(F.lit(k), F.substring("signature", k * ROWS + 1, ROWS)) for k in range(BANDS)
     ])).alias("band", "bucket"))
-    shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    blocks_of = F.ceil(F.col("n") / BUCKET_BLOCK).cast("int")
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("bytes")).where("n > 1")
+    blocks_of = F.ceil(F.greatest(F.col("n") / BUCKET_BLOCK, F.col("bytes") / BUCKET_BYTES)).cast("int")
     met = (bands.join(shared, "bucket")
            .withColumn("side", F.pmod(F.xxhash64("text_id"), blocks_of).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_of - 1)))
            .select("bucket", "band", "text_id", "side",
                    F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-           .join(signed, "text_id"))
+           .join(signed.select("text_id", "copies", "signature"), "text_id"))
     key = ["bucket", "low", "high"]
     likely = _stored(met.repartition(*key).sortWithinPartitions(*key).mapInArrow(
         _compare, "bucket long, low int, high int, text_id long, copies long, later array<long>"), "near-likely")
@@ -252,6 +255,18 @@ def similar_texts(texts: DataFrame, numbered: DataFrame) -> DataFrame:
         _verify, "text_id long, linked long, tied_to long"), "near-links")
 
 
+def _with_least(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``rows`` with a column ``least``: the smallest ``value`` among those of their ``key``.
+
+    The rows of a key are dealt over parts by their value. A minimum is taken
+    per part and the parts' minima are combined, so no task holds a large group.
+    """
+    parted = rows.withColumn("part", F.pmod(F.xxhash64(value), F.lit(GROUP_PARTS)))
+    parts = parted.groupBy(key, "part").agg(F.min(value).alias("least"))
+    return parted.join(parts.withColumn("least", F.min("least").over(Window.partitionBy(key))),
+                       [key, "part"]).drop("part")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(text_id, group_id): the smallest text of each connected set of links.
 
@@ -265,12 +280,10 @@ def connected(links: DataFrame) -> DataFrame:
             edges = edges.union(edges.select("b", "a"))
         else:
             edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        tied = edges.join(least, "a")
+        tied = _with_least(edges, "a", "b").withColumn("least", F.least("least", "a"))
         if larger:
             return tied.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        return (tied.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                .union(least.select("a", F.col("least").alias("b"))))
+        return tied.selectExpr("inline(array(struct(b AS a, least AS b), struct(a, least AS b)))")
 
     edges, before = links.where("text_id != tied_to").select(
         F.col("text_id").alias("a"), F.col("tied_to").alias("b")), None
@@ -288,6 +301,7 @@ def _numbered(documents: DataFrame) -> DataFrame:
     return _stored(documents.select(
         F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
         F.monotonically_increasing_id().alias("row_id"), F.md5(text).alias("text_key"),
+        F.octet_length(text).alias("n_bytes"),
         F.arrow_udf(sign, "binary")(text).alias("signature")), "near-rows")
 
 
@@ -312,9 +326,8 @@ def near_duplicate_links(documents: DataFrame) -> DataFrame:
              .select("text_key", F.coalesce("group_id", "text_id").alias("group_id"), "copies",
                      F.coalesce("linked", F.lit(0)).alias("linked")))
     named = _stored(rows.select("document.doc_id", "text_key").join(known, "text_key"), "near-members")
-    least = named.groupBy("group_id").agg(F.min("doc_id").alias("class_id"))
-    return named.join(least, "group_id").select(
-        "doc_id", "class_id", (F.col("copies") - 1).alias("n_copies"),
+    return _with_least(named, "group_id", "doc_id").select(
+        "doc_id", F.col("least").alias("class_id"), (F.col("copies") - 1).alias("n_copies"),
         (F.col("linked") + F.col("copies") - 1).alias("n_links"))
 
 
