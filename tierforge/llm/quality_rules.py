@@ -189,11 +189,15 @@ def score_quality(documents: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The documents that the quality rules accept, with all their columns."""
+    """The documents that the quality rules accept, with all their columns.
+
+    Documents are written down with their signals, so that every text is measured once.
+    """
     signals = free_name(documents, "quality_signals")
     verdict = free_name(documents, "quality_verdict")
-    measured = documents.withColumn(signals, _measured(F.col("text")))
-    return (_judged(measured, signals, verdict).where(F.col(f"{verdict}.kept"))
+    at = scratch_path(documents.sparkSession, "quality-measured")
+    documents.withColumn(signals, _measured(F.col("text"))).write.parquet(at)
+    return (_judged(documents.sparkSession.read.parquet(at), signals, verdict).where(F.col(f"{verdict}.kept"))
             .select(*[F.col(f"`{c}`") for c in documents.columns]))
 
 
