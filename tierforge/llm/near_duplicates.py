@@ -340,8 +340,7 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     rows = _numbered(documents)
     texts = distinct_texts(rows)
     groups = connected(similar_texts(texts, rows))
-    copies = rows.select("row_id", "text_key").join(texts.where("copies > 1"), "text_key").where(
-        "row_id != text_id").select("row_id")
+    copies = rows.select("row_id").join(texts.select(F.col("text_id").alias("row_id")), "row_id", "left_anti")
     surplus = size_checked_broadcast(_stored(copies.union(groups.select("text_id")), "near-surplus"))
     return rows.join(surplus, "row_id", "left_anti").select("document.*")
 
