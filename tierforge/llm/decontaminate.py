@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tierforge.llm.fm_index import FMIndex
 from tierforge.llm.text import LETTERS_AND_DIGITS, Block, Runs, blocks, free_name
+from tierforge.session import scratch_path
 
 PHRASE_WORDS = 13
 # A document with at least one word in this many inside benchmark phrases is contaminated.
@@ -111,14 +112,41 @@ def _searcher(phrases: Broadcast) -> Callable[[pa.Array, pa.Array], pa.Array]:
     return search
 
 
-def _passes(benchmark: DataFrame) -> Iterator[list[tuple[str | None, bytes | None]]]:
+def _parts(benchmark: DataFrame) -> list[DataFrame]:
     """The benchmark in parts of bounded size."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // PASS_BYTES) or 1
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    for k in range(parts):
-        yield [tuple(r) for r in benchmark.where(part == k).select(
-            F.col("item_id").cast("string"), F.col("text").cast("binary")).collect()]
+    return [benchmark.where(part == k) for k in range(parts)]
+
+
+def _hits(part: DataFrame, earlier: Column) -> Column:
+    """What the column ``text`` has of one part's phrases, added to ``earlier`` hits."""
+    items = part.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).collect()
+    phrases = part.sparkSession.sparkContext.broadcast(Phrases([tuple(r) for r in items]))
+    return F.arrow_udf(_searcher(phrases), FOUND_TYPE).asNondeterministic()(
+        F.col("text").cast("binary"), earlier)
+
+
+def _with_earlier_hits(documents: DataFrame, parts: list[DataFrame], name: str) -> DataFrame:
+    """``documents`` with a column ``name``: the items and spans of all ``parts``, null for none.
+
+    The documents are written once. Each pass reads only their texts and keeps
+    only those with hits, whose spans are joined back at the end.
+    """
+    spark, row = documents.sparkSession, free_name(documents, "row_id")
+    at = scratch_path(spark, "benchmark-texts")
+    documents.withColumn(row, F.monotonically_increasing_id()).write.parquet(at)
+    rows = spark.read.parquet(at)
+    found = scratch_path(spark, "benchmark-hits")
+    for part in parts:
+        hits = rows.select(row, _hits(part, F.lit(None).cast(FOUND_TYPE)).alias(name))
+        hits.where(f"{name}.n_hit > 0").write.mode("append").parquet(found)
+    merged = spark.read.parquet(found).groupBy(row).agg(F.struct(
+        F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_hit"),
+        F.flatten(F.collect_list(f"{name}.items")).alias("items"),
+        F.flatten(F.collect_list(f"{name}.spans")).alias("spans")).cast(FOUND_TYPE).alias(name))
+    return rows.join(merged, row, "left").drop(row)
 
 
 def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
@@ -132,15 +160,11 @@ def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame, name: str) -
     is not listed. Each pass over the documents searches a part of the
     benchmark of bounded size.
     """
-    context = documents.sparkSession.sparkContext
-    found: Column = F.lit(None).cast(FOUND_TYPE)
-    out = documents.withColumn(name, found)
-    for number, part in enumerate(_passes(benchmark)):
-        if number:  # let go of the last part's phrases
-            out = out.checkpoint()
-        run = F.arrow_udf(_searcher(context.broadcast(Phrases(part))), FOUND_TYPE)
-        out = out.withColumn(name, run.asNondeterministic()(F.col("text").cast("binary"), F.col(name)))
-    return out
+    *others, last = _parts(benchmark)
+    if others:
+        documents = _with_earlier_hits(documents, others, name)
+        return documents.withColumn(name, _hits(last, F.col(name)))
+    return documents.withColumn(name, _hits(last, F.lit(None).cast(FOUND_TYPE)))
 
 
 _ARROW_TYPE = pa.struct([
