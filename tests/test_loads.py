@@ -117,3 +117,14 @@ def test_drop_latest_rejects_empty_source(spark):
     empty = spark.createDataFrame([], "month date, sku int")
     with pytest.raises(ValueError):
         L.drop_latest_period(empty, "month")
+
+
+def test_report_of_a_replay_does_not_read_the_rows_again(spark, tmp_path):
+    # Rows made up for this test: two batches, the second with a late row.
+    day = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    spark.createDataFrame([(day[1], day[0]), (day[1], day[1]), (day[2], day[0]), (day[2], day[2])],
+                          "extract_date date, transactiondate date").write.parquet(f"{tmp_path}/rows")
+    appended, report = L.replay_incremental(spark.read.parquet(f"{tmp_path}/rows"), "transactiondate")
+    assert not report.inputFiles()
+    assert appended.count() == 3
+    assert {(r.extract_date, r.appended, r.skipped_late) for r in report.collect()} == {(day[1], 2, 0), (day[2], 1, 1)}

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.defaults import UNKNOWN_DATE
+from ..session import checkpoint_dir
 from .lookup import size_checked_broadcast
 
 
-
 def _unknown():
     return F.lit(UNKNOWN_DATE)
 
@@ -143,8 +143,9 @@ def replay_incremental(rows: DataFrame, date_col: str, batch_col: str = "extract
     per-batch report).
     """
     real = F.when(F.col(date_col) != _unknown(), F.col(date_col))
-    # One row per batch and date: marks and report follow from this small table.
-    days = rows.groupBy(batch_col, date_col).agg(F.count(F.lit(1)).alias("__n"))
+    # One row per batch and date: marks and report follow from this small table, so the rows are read once for it.
+    checkpoint_dir(rows.sparkSession)
+    days = rows.groupBy(batch_col, date_col).agg(F.count(F.lit(1)).alias("__n")).checkpoint()
     per_batch = days.groupBy(batch_col).agg(
         F.sum("__n").alias("batch_rows"), F.max(real).alias("__max_real"))
     order = Window.orderBy(batch_col)
