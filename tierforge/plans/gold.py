@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -446,39 +446,67 @@ def restart_after_failure(spark: SparkSession, src_dir: str, stop_at: str = "cus
 
 def extract_dates(spark: SparkSession, src_dir: str) -> list[dt.date]:
     """Arrival dates of the dimension extracts, plus the last arrival of any row."""
-    dates = set()
-    for name in ALL_SOURCES:
+    def arrivals(name: str) -> set[dt.date | None]:
         raw = read_source(spark, src_dir, name)
-        cols = {c.lower(): c for c in raw.columns}
-        if "extracted_at" not in cols:
-            continue
-        day = utc_date(F.col(cols["extracted_at"]))
+        if (column := _arrival_column(raw)) is None:
+            return set()
+        day = utc_date(F.col(column))
         if SPECS[name].latest_extract:
-            dates |= {r[0] for r in raw.select(day).distinct().collect()}
-        else:
-            dates.add(raw.agg(F.max(day)).first()[0])
+            return {r[0] for r in raw.select(day).distinct().collect()}
+        return {raw.agg(F.max(day)).first()[0]}
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        dates = set().union(*pool.map(arrivals, ALL_SOURCES))
     return sorted(d for d in dates if d is not None)
 
 
-def as_of_reader(spark: SparkSession, src_dir: str, day: dt.date,
-                 after: dt.date | None = None) -> SourceReader:
-    """Sources as they stood at the end of ``day``: rows that had arrived by then.
+def _arrival_column(raw: DataFrame) -> str | None:
+    return next((c for c in raw.columns if c.lower() == "extracted_at"), None)
 
-    Of the facts, only rows that arrived later than ``after``.
-    """
+
+def as_of_reader(spark: SparkSession, src_dir: str, day: dt.date) -> SourceReader:
+    """Sources as they stood at the end of ``day``: rows that had arrived by then."""
+    end = ts_literal(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
 
     def read(name: str) -> DataFrame:
         raw = read_source(spark, src_dir, name)
-        cols = {c.lower(): c for c in raw.columns}
-        if "extracted_at" in cols:
-            arrived = utc_date(F.col(cols["extracted_at"]))
-            raw = raw.where(arrived <= F.lit(day))
-            if after is not None and name in FACTS:
-                raw = raw.where(arrived > F.lit(after))
-        return raw
+        column = _arrival_column(raw)
+        return raw if column is None else raw.where(F.col(column) < end)
     return read
 
 
+# The run date that takes a fact row, by which later arrivals are stored.
+TAKEN_ON = "taken_on"
+
+
+def deal_later_facts(spark: SparkSession, src_dir: str, days: list[dt.date], root: str) -> Warehouse:
+    """Store the facts that arrive after the first of ``days``, by the first day that has them.
+
+    So the facts are read once for all later days, not once for each.
+    """
+    later = Warehouse(spark, root)
+    for name in FACTS:
+        raw = read_source(spark, src_dir, name)
+        arrived = utc_date(F.col(_arrival_column(raw)))
+        taken_on = F.coalesce(*[F.when(arrived <= F.lit(day), F.lit(day)) for day in days[1:]])
+        later.overwrite(name, raw.where(arrived > F.lit(days[0])).withColumn(TAKEN_ON, taken_on), [TAKEN_ON])
+    return later
+
+
+def daily_sources(spark: SparkSession, src_dir: str, root: str) -> Iterator[tuple[dt.date, dict[str, DataFrame]]]:
+    """Every extract date, in order, with the sources that its run lands.
+
+    Master data is all that had arrived by the end of the day; of the facts, a day
+    has the rows that are new since the day before it. ``root`` takes scratch tables.
+    """
+    days = extract_dates(spark, src_dir)
+    later = deal_later_facts(spark, src_dir, days, root) if len(days) > 1 else None
+    for day in days:
+        read = as_of_reader(spark, src_dir, day)
+        yield day, {name: later.read(name).where(F.col(TAKEN_ON) == F.lit(day)).drop(TAKEN_ON)
+                    if name in FACTS and day > days[0] else read(name) for name in ALL_SOURCES}
+
+
 def warehouse_daily_replay(spark: SparkSession, src_dir: str,
                            warehouse_root: str | None = None) -> DataFrame:
     """Run bronze, silver and gold once per extract date, in date order.
@@ -493,11 +521,9 @@ def warehouse_daily_replay(spark: SparkSession, src_dir: str,
 
     root = warehouse_root or scratch_path(spark, "replay")
     wh_root = f"{root}/warehouse"
-    last = None
-    for day in extract_dates(spark, src_dir):
-        cut, last = as_of_reader(spark, src_dir, day, last), day
+    for day, sources in daily_sources(spark, src_dir, f"{root}/arrivals"):
         bronze_root = f"{root}/bronze/{day.isoformat()}"
-        land_all(spark, {name: cut(name) for name in ALL_SOURCES}, bronze_root)
+        land_all(spark, sources, bronze_root)
         bronze = Warehouse(spark, bronze_root)
         run_ts = dt.datetime.combine(day, dt.time(23, 59, 59), dt.timezone.utc)
         GoldRun(spark, wh_root, bronze.read, run_ts, every_arrival=True).run()
