@@ -41,6 +41,36 @@ def test_complete_load_matches_sql_and_reruns_add_nothing(spark, src, tmp_path):
     assert log.agg(F.sum("records_processed")).first()[0] == wh.read(loads.ACTUALS_TABLE).count()
 
 
+def test_log_of_a_complete_load_does_not_read_the_raw_lines_again(spark, sf0001, monkeypatch):
+    appended = {}
+
+    def append(self, name, df, *args, kept=Warehouse.append, **options):
+        appended[name] = df.inputFiles()
+        kept(self, name, df, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "append", append)
+    loads.actuals_complete_load(spark, sf0001)
+    raw = read_source(spark, sf0001, loads.ACTUALS_TABLE).inputFiles()
+    assert set(raw) <= set(appended[loads.ACTUALS_TABLE])
+    assert not set(raw) & set(appended[CONTROL_LOG])
+
+
+def test_batches_without_an_arrival_time_load_once(spark, sf0001, tmp_path):
+    # Lines made up for this test: one comes twice, one has neither a date nor an arrival time.
+    schema = read_source(spark, sf0001, loads.ACTUALS_TABLE).schema
+    for name in ("geography_master", "company_master", "customer_master", "product_master", "plant_master"):
+        os.symlink(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    day = [dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2)]
+    lines = [{"InvoiceNo": "a", "extracted_at": day[0]}, {"InvoiceNo": "a", "extracted_at": day[1]}, {"InvoiceNo": "b"}]
+    spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in lines], schema).write.parquet(
+        str(tmp_path / f"{loads.ACTUALS_TABLE}.parquet"))
+    root = str(tmp_path / "wh")
+    for _ in range(2):
+        found = loads.actuals_complete_load(spark, str(tmp_path), root).select(
+            "invoiceno", F.unix_seconds("created_timestamp").alias("at")).collect()
+        assert sorted(map(tuple, found)) == [("a", int(day[0].timestamp())), ("b", None)]
+
+
 def test_small_masters_equal_a_loop_of_merges(spark, src):
     got = history.scd1_company_plant_competitor(spark, src).cache()
     for name, source in history.SMALL_MASTERS.items():

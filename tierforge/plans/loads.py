@@ -20,7 +20,7 @@ from ..functions.sqltext import utc_date_sql
 from ..functions.defaults import UNKNOWN_DATE
 from ..operators import loads as L
 from ..operators.control import CONTROL_LOG, batch_control_rows, completed_row, control_rows, now
-from ..session import scratch_path
+from ..session import checkpoint_dir, scratch_path
 from ..sources.extracts import with_extract_date, with_load_time
 from ..sources.readers import read_source
 from ..sources.warehouse import Warehouse
@@ -153,7 +153,9 @@ def actuals_complete_load(spark: SparkSession, src_dir: str,
     lines = with_line_id(dedupe_rows(raw).drop("copies"))
     if (stored := wh.read_or_none(ACTUALS_TABLE)) is not None:
         lines = lines.join(stored.select("line_id"), "line_id", "left_anti").select(*lines.columns)
-    times = with_extract_date(raw).groupBy("extract_date").agg(F.max("extracted_at").alias("__load"))
+    # One row per batch, kept for the rows and for the log.
+    checkpoint_dir(spark)
+    times = with_extract_date(raw).groupBy("extract_date").agg(F.max("extracted_at").alias("__load")).checkpoint()
     rows = conform_actuals(lines)
     stamped = rows.join(F.broadcast(times), utc_date("extracted_at") == F.col("extract_date"), "left")
     dims = silver_dims(spark, src_dir, [d for d, _, _ in ACTUALS_LOOKUPS])
