@@ -71,6 +71,18 @@ def test_overlapping_pairs_equal_brute_force(spark):
     assert got == want
 
 
+def test_profile_groups_values_by_column_number(spark):
+    # Rows made up for this test: repeated, missing, blank and null-like values beside a column that is no text.
+    rows = spark.createDataFrame([("NULL", 1), ("NULL", 1), ("", None), ("  ", None), (None, 2), ("a", 2), ("A", 3)],
+                                 "`A long column name` string, n int")
+    profile = profiling.profile_table(rows, "t")
+    assert sorted(map(tuple, profile.collect())) == [("t", "A long column name", 7, 1, 2, 2, 5), ("t", "n", 7, 2, 0, 0, 3)]
+    assert not profiling.profile_table(rows.limit(0), "t").collect()
+    # The name would be held and sent with every distinct value.
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(position" in plan and "hashpartitioning(column_name" not in plan
+
+
 def test_approx_column_profile_within_bounds(spark, src):
     got = {(r.table_name, r.column_name): r for r in profiling.approx_column_profile(spark, src).collect()}
     for table in profiling.LARGE_TABLES:

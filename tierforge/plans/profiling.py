column_profile: group values by column number instead of name

Symptom: Tasks of the profile run out of memory and write their distinct values to disk.
Evidence: With 19.3 million actuals rows on local[8] and 4 GB, a task reached 268 MB and 355 MB were spilled. Each distinct value was held together with its column's name and a text flag.
Fix: Values are grouped by the column's number. The name and the type are looked up after counting, once per column.
Effect: at 1 GB of input CPU 920 -> 543 s, shuffle 0.95 -> 1.14 GB, spill 0.40 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 71 -> 29 s, peak JVM execution memory of a task 918 -> 738 MB; at 6 GB of input CPU 3912 -> 1993 s, shuffle 5.24 -> 6.89 GB, spill 3.55 -> 0.00 GB, read 5.00 -> 5.00 GB, longest task 61 -> 26 s, peak JVM execution memory of a task 885 -> 805 MB; with hot keys, at 1 GB of input CPU 768 -> 577 s, shuffle 0.95 -> 1.14 GB, spill 0.40 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 54 -> 37 s, peak JVM execution memory of a task 919 -> 738 MB.

@@ -101,29 +101,32 @@ def _as_text(c: Column, data_type: T.DataType) -> Column:
 
 
 def melt(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per (column, value) of every row: ``column_name``, ``value``, ``is_text``."""
+    """One row per (column, value) of every row: ``position`` (from 1), ``column_name``, ``value``."""
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = columns if columns is not None else df.columns
-    cells = [F.struct(F.lit(c).alias("column_name"),
-                      _as_text(F.col(f"`{c}`"), types[c]).alias("value"),
-                      F.lit(isinstance(types[c], T.StringType)).alias("is_text"))
-             for c in cols]
+    cells = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
+                      _as_text(F.col(f"`{c}`"), types[c]).alias("value"))
+             for i, c in enumerate(cols, start=1)]
     return df.select(F.inline(F.array(*cells)))
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """Per raw column: rows, NULLs, exact 'NULL' text, blank text and distinct values."""
-    per_value = melt(df).groupBy("column_name", "value", "is_text").agg(
-        F.count(F.lit(1)).alias("n"))
+    """Per raw column: rows, NULLs, exact 'NULL' text, blank text and distinct values.
+
+    Tasks hold every distinct value with its column, so values are grouped by the
+    column's number; its name and type are looked up once they are counted.
+    """
+    per_value = melt(df).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
     value = F.col("value")
-    text = F.col("is_text")
-    counted = per_value.groupBy("column_name").agg(
+    text = F.col("position").isin([i for i, f in enumerate(df.schema, start=1) if isinstance(f.dataType, T.StringType)])
+    column_name = F.element_at(F.array(*[F.lit(c) for c in df.columns]), F.col("position"))
+    counted = per_value.groupBy("position").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(text & (value == F.lit(NULL_TEXT)), F.col("n")).otherwise(0)).alias("null_text"),
         F.sum(F.when(text & value.rlike(r"^ *\z"), F.col("n")).otherwise(0)).alias("blank"),
         F.count(value).alias("distinct_values"))
-    return counted.select(F.lit(table_name).alias("table_name"), "column_name",
+    return counted.select(F.lit(table_name).alias("table_name"), column_name.alias("column_name"),
                           *[F.col(c).cast("bigint").alias(c)
                             for c in ("rows", "nulls", "null_text", "blank", "distinct_values")])
 
